@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def observed(obs: Observation, name: str, default):
+    """An observed metric after the action; an empty input reports no metrics, hence ``default``."""
+    try:
+        value = obs.get.get(name)
+    except Exception:  # Spark raises when no partition reported the metric
+        return default
+    return default if value is None else value
+
+
 def compact(df: DataFrame, files: int | None = None) -> DataFrame:
     """``files`` output partitions on request, else let AQE rebalance the output."""
     if files:
@@ -31,12 +40,14 @@ def write_days(df: DataFrame, root: str, dates: Sequence[str] = (), fmt: str = "
     dates, so no single task writes a whole big date.
     """
     root = root.rstrip("/")
-    (df.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The dates written are observed during the write itself; their number
+    # is bounded by the calendar span of the batch.
+    obs = Observation()
+    data = df.observe(obs, F.collect_set("dt").alias("dates"))
+    (data.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy("dt").format(fmt).save(root))
     if dates:
-        present = {r["dt"] for r in df.sparkSession.read.format(fmt).options(**options)
-                   .schema(df.schema).option("basePath", root).load(root)
-                   .where(F.col("dt").isin(list(dates))).select("dt").distinct().collect()}
+        present = set(observed(obs, "dates", []))
         empty = df.where(F.lit(False)).drop("dt")
         for d in dates:
             if d not in present:
@@ -63,4 +74,4 @@ def write_day(df: DataFrame, root: str, ds: str, fmt: str = "parquet", files: in
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     compact(counted, files).write.mode("overwrite").options(**options).format(fmt).save(
         f"{root.rstrip('/')}/dt={ds}")
-    return int(obs.get["rows"])
+    return int(observed(obs, "rows", 0))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchflow.functions.schemas import WAREHOUSE_SCHEMA
+from batchflow.sinks.files import observed
 from batchflow.workspace import path_exists
 
 
@@ -89,7 +90,7 @@ class PartitionedTable:
         obs = Observation()
         data = self._by_name(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         data.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
-        return int(obs.get["rows"])
+        return int(observed(obs, "rows", 0))
 
     def replace_dates(self, df: DataFrame) -> int:
         """Replaces every date present in ``df`` with its rows; other dates stay."""
@@ -97,7 +98,7 @@ class PartitionedTable:
         data = self._by_name(df).observe(obs, F.count(F.lit(1)).alias("rows"))
         (data.hint("rebalance", self.partition).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path))
-        return int(obs.get["rows"])
+        return int(observed(obs, "rows", 0))
 
     def create_from(self, df: DataFrame) -> int:
         """Creates the table with ``df``'s columns as its DDL and loads ``df``."""
