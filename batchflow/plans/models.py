@@ -3,7 +3,8 @@
 * ``kmeans_dimensions``: k-means on standardised width, height, depth and
   weight, for grouping products into packaging classes.
 * ``impute_category``: a multinomial naive Bayes classifier over title
-  tokens and tags predicts the category of products filed under ``misc``.
+  words, word pairs and tags, on chi-squared-selected features, predicts
+  the category of products filed under ``misc``.
   Products with ``id % 5 = 0`` are held out from training so its accuracy
   can be measured on them.
 * ``price_anomalies``: a linear model of log price given category, brand,
@@ -21,8 +22,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, StandardScaler, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, OneHotEncoder, StandardScaler, StringIndexer,
+                                UnivariateFeatureSelector, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -63,27 +64,39 @@ def kmeans_dimensions(warehouse: DataFrame, k: int = 6, seed: int = 7) -> DataFr
 
 
 def _text_features(df: DataFrame) -> DataFrame:
-    words = F.concat(F.coalesce(title_tokens("title"), F.array().cast("array<string>")),
-                     F.transform(F.coalesce(F.col("tags"), F.array().cast("array<string>")),
-                                 lambda t: F.concat(F.lit("tag:"), F.lower(F.trim(t)))))
-    return df.withColumn("_words", F.filter(words, lambda w: w.isNotNull()))
-
-
-def impute_category(warehouse: DataFrame, num_features: int = 1 << 18) -> DataFrame:
-    """``id, category, predicted`` for every current product; held-out ids (``id % 5 = 0``) are not trained on."""
+    """Distinct words of a product: title tokens without model codes, their bigrams, and tags."""
+    empty = F.array().cast("array<string>")
+    words = F.filter(F.coalesce(title_tokens("title"), empty), lambda w: ~w.rlike("[0-9]") & (F.length(w) > 1))
+    df = NGram(n=2, inputCol="_t", outputCol="_bi").transform(df.withColumn("_t", words))
+    tags = F.transform(F.coalesce(F.col("tags"), empty), lambda t: F.concat(F.lit("tag:"), F.lower(F.trim(t))))
+    return df.withColumn("_words", F.array_distinct(F.concat("_t", "_bi", F.filter(tags, lambda w: w.isNotNull()))))
+
+
+def impute_category(warehouse: DataFrame, top_features: int = 300, smoothing: float = 0.05,
+                    num_features: int = 1 << 16) -> DataFrame:
+    """``id, category, predicted`` for every current product; held-out ids (``id % 5 = 0``) are not trained on.
+
+    Words are hashed into binary presence features, the ``top_features``
+    most category-dependent ones are kept by a chi-squared test (generic
+    adjectives carry no signal), and a multinomial naive Bayes model is
+    fitted; each step is a distributed aggregation.
+    """
     cur = _text_features(current_snapshot(warehouse).select("id", "title", "tags", "category"))
     labelled = (F.col("category") != "misc") & search(F.col("category"), CATEGORY_PATTERN)
     train = cur.where(labelled & (F.col("id") % 5 != 0))
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)
+    selector = (UnivariateFeatureSelector(featuresCol="_tf", outputCol="features", labelCol="label",
+                                          selectionMode="numTopFeatures")
+                .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top_features))
     pipe = Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="features", numFeatures=num_features),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features, binary=True),
         indexer,
-        NaiveBayes(smoothing=0.1, modelType="multinomial"),
+        selector,
+        NaiveBayes(smoothing=smoothing, modelType="multinomial"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ])
     model = pipe.fit(train)
-    return model.transform(cur).select(
-        "id", "category", "predicted")
+    return model.transform(cur).select("id", "category", "predicted")
 
 
 def price_anomalies(warehouse: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -15,25 +15,30 @@ from pyspark.sql import functions as F
 
 from batchflow.functions.schemas import CLEAN_COLUMNS
 
-# Order that picks one state among distinct rows sharing (dt, id).
-STATE_ORDER = [F.col("price").desc(), F.col("stock").desc(), F.col("title").asc(),
-               F.col("rating").desc(), F.col("category"), F.col("brand"), F.col("created_at"),
-               F.col("weight"), F.col("width"), F.col("height"), F.col("depth"), F.col("tags"),
-               F.col("warrantyInformation"), F.col("shippingInformation"), F.col("source"),
-               F.col("is_price_reasonable")]
+def state_order():
+    """Order that picks one state among distinct rows sharing (dt, id).
+
+    Greatest price, then greatest stock, then smallest title; the remaining
+    columns only make the choice deterministic.
+    """
+    return [F.col("price").desc(), F.col("stock").desc(), F.col("title").asc(),
+            F.col("rating").desc(), F.col("category"), F.col("brand"), F.col("created_at"),
+            F.col("weight"), F.col("width"), F.col("height"), F.col("depth"), F.col("tags"),
+            F.col("warrantyInformation"), F.col("shippingInformation"), F.col("source"),
+            F.col("is_price_reasonable")]
 
 
 def daily_state(warehouse: DataFrame) -> DataFrame:
     """One row per (dt, id): the product's state on that date (all 18 columns)."""
     rows = warehouse.where(F.col("id").isNotNull())
-    w = Window.partitionBy("dt", "id").orderBy(*STATE_ORDER)
+    w = Window.partitionBy("dt", "id").orderBy(*state_order())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def current_snapshot(warehouse: DataFrame) -> DataFrame:
     """The current catalog: per non-null id, its state on its greatest dt."""
     rows = warehouse.where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy(F.col("dt").desc(), *STATE_ORDER)
+    w = Window.partitionBy("id").orderBy(F.col("dt").desc(), *state_order())
     out = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     return out.select(*CLEAN_COLUMNS)
 
