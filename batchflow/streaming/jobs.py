@@ -119,42 +119,66 @@ class CheckCounts:
 
 # -- watermarked counts per event day -----------------------------------------------
 
-def category_counts_watermarked(lines: DataFrame, out_root: str, checkpoint: str,
-                                delay: str = "1 day") -> None:
-    """Counts records per event day and category, dropping records later than the watermark.
-
-    The event time is ``created_at`` (a valid YYYY-MM-DD date) at 00:00 UTC.
-    Spark keeps aggregation state only for event times within the watermark
-    and evicts older groups.  In update mode each batch writes its changed
-    counts under ``batch_id=<n>``; the latest value per key is the result.
-    """
+def event_records(lines: DataFrame) -> DataFrame:
+    """``event_day, category`` of JSON-object lines with a valid created_at (NULL category -> misc)."""
     objects = lines.where(is_json_object("line"))
     rec = objects.select(
-        to_iso_date(F.from_json("line", "created_at string")["created_at"]).alias("_day"),
+        to_iso_date(F.from_json("line", "created_at string")["created_at"]).alias("event_day"),
         F.coalesce(F.from_json("line", "category string")["category"], F.lit("misc")).alias("category"))
-    # 00:00 UTC of the event day, independent of the session time zone.
-    rec = rec.where("_day is not null").withColumn(
-        "event_time", F.timestamp_seconds(F.unix_date("_day").cast("bigint") * 86400))
-    # Spark treats an event time equal to the watermark as late; the contract
-    # drops only strictly earlier ones, so the watermark trails by one extra
-    # microsecond (event times are whole days).
-    counts = (rec.withWatermark("event_time", f"{delay} 1 microsecond")
-              .groupBy("event_time", "category").agg(F.count(F.lit(1)).alias("accepted")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    writer.awaitTermination()
-
-
-def watermarked_result(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = "event_time timestamp, category string, accepted bigint, batch_id bigint"
-    if not path_exists(spark, f"{out_root}/batch_id=*"):
-        return spark.createDataFrame([], "event_day date, category string, accepted bigint")
-    df = spark.read.schema(schema).option("basePath", out_root).parquet(f"{out_root}/batch_id=*")
-    w = Window.partitionBy("event_time", "category").orderBy(F.col("batch_id").desc())
-    latest = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
-    return latest.select(day.alias("event_day"), "category", "accepted")
+    return rec.where("event_day is not null")
+
+
+class WatermarkedCounts:
+    """Counts records per event day and category, dropping records older than the watermark.
+
+    Before each micro-batch the watermark is the greatest event time of all
+    earlier batches minus ``delay_days``; records with an earlier event time
+    are dropped, exactly and deterministically.  Spark's own
+    ``withWatermark`` only promises that such rows *may* be dropped (it
+    still aggregates them while their group's state is alive), so the
+    watermark is kept here as the one value of state: each batch records
+    the running maximum event day under ``state/batch_id=<n>`` and its
+    accepted counts under ``counts/batch_id=<n>``.  Replays rewrite both.
+    """
+
+    def __init__(self, root: str, delay_days: int = 1):
+        self.root = root.rstrip("/")
+        self.delay_days = delay_days
+
+    def _previous_max(self, spark, batch_id: int):
+        if not path_exists(spark, f"{self.root}/state/batch_id=*"):
+            return None
+        st = spark.read.schema("max_day date, batch_id bigint").option("basePath", f"{self.root}/state").parquet(
+            f"{self.root}/state/batch_id=*").where(F.col("batch_id") < batch_id)
+        row = st.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return row[0]["max_day"] if row else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rec = event_records(batch).persist()
+        try:
+            prev = self._previous_max(spark, batch_id)
+            kept = rec if prev is None else rec.where(
+                F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
+            kept.groupBy("event_day", "category").agg(F.count(F.lit(1)).alias("accepted")) \
+                .write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
+            cur = rec.agg(F.max("event_day")).first()[0]
+            new = max([d for d in (prev, cur) if d is not None], default=None)
+            spark.createDataFrame([(new,)], "max_day date").write.mode("overwrite").parquet(
+                f"{self.root}/state/batch_id={batch_id}")
+        finally:
+            rec.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, f"{self.root}/counts/batch_id=*"):
+            return spark.createDataFrame([], "event_day date, category string, accepted bigint")
+        df = spark.read.schema("event_day date, category string, accepted bigint, batch_id bigint").option(
+            "basePath", f"{self.root}/counts").parquet(f"{self.root}/counts/batch_id=*")
+        return df.groupBy("event_day", "category").agg(F.sum("accepted").cast("bigint").alias("accepted"))
+
+
+def category_counts_watermarked(lines: DataFrame, root: str, checkpoint: str, delay_days: int = 1) -> WatermarkedCounts:
+    """Runs ``WatermarkedCounts`` over a stream of raw lines until no input is left."""
+    sink = WatermarkedCounts(root, delay_days)
+    run_batches(lines, sink, checkpoint)
+    return sink
