@@ -29,8 +29,11 @@ class UpsertCurrent:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._last: int | None = None  # version written by this process, if any
 
     def _version(self, spark, before: int | None = None) -> DataFrame | None:
+        if self._last is not None and (before is None or self._last < before):
+            return spark.read.schema(CLEAN_SCHEMA).parquet(f"{self.root}/version={self._last}")
         if not path_exists(spark, f"{self.root}/version=*"):
             return None
         schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("version", T.LongType())])
@@ -51,6 +54,7 @@ class UpsertCurrent:
         w = Window.partitionBy("id").orderBy(F.col("dt").desc(), F.col("_rank").desc())
         state = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*CLEAN_COLUMNS)
         state.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+        self._last = batch_id
 
     def result(self, spark: SparkSession) -> DataFrame:
         cur = self._version(spark)
@@ -144,6 +148,7 @@ class WatermarkedCounts:
     def __init__(self, root: str, delay_days: int = 1):
         self.root = root.rstrip("/")
         self.delay_days = delay_days
+        self._max: dict = {}  # the running maximum this process wrote last
 
     def _previous_max(self, spark, batch_id: int):
         if not path_exists(spark, f"{self.root}/state/batch_id=*"):
@@ -155,19 +160,20 @@ class WatermarkedCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rec = event_records(batch).persist()
+        prev = self._max.get(batch_id - 1) if batch_id - 1 in self._max else self._previous_max(spark, batch_id)
+        # One row per (event day, category) of the batch: small, and reused twice.
+        agg = event_records(batch).groupBy("event_day", "category").agg(
+            F.count(F.lit(1)).alias("accepted")).persist()
         try:
-            prev = self._previous_max(spark, batch_id)
-            kept = rec if prev is None else rec.where(
-                F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
-            kept.groupBy("event_day", "category").agg(F.count(F.lit(1)).alias("accepted")) \
-                .write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
-            cur = rec.agg(F.max("event_day")).first()[0]
+            kept = agg if prev is None else agg.where(F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
+            kept.write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
+            cur = agg.agg(F.max("event_day")).first()[0]
             new = max([d for d in (prev, cur) if d is not None], default=None)
             spark.createDataFrame([(new,)], "max_day date").write.mode("overwrite").parquet(
                 f"{self.root}/state/batch_id={batch_id}")
+            self._max = {batch_id: new}
         finally:
-            rec.unpersist()
+            agg.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.root}/counts/batch_id=*"):

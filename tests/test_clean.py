@@ -125,3 +125,9 @@ def test_clean_plan_has_no_python(spark, sf_dir):
     plan = buf.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_checks_of_clean_match_reference_sql(spark, sf_dir, duck):
+    clean = catalog.clean_lines(spark.read.parquet(f"{sf_dir}/raw_product_lines.parquet"))
+    report = catalog.validate_days(clean)
+    assert_same(rows_of(report), duck_rows(duck, reference_sql("clean_checks"), report.columns), "clean checks")
