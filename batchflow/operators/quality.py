@@ -97,32 +97,49 @@ def unexpected(df: DataFrame, check: Check) -> Column | None:
 def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One report row per group of ``by`` and check, in ``REPORT_SCHEMA`` after ``by``.
 
-    Reads only the grouping and checked columns.  A failing check never
-    hides the others.
+    Reads only the grouping and checked columns, in a single scan.  With at
+    most one uniqueness check the aggregation has two levels: first per
+    (group, checked key), which also counts every row-level check (partial
+    aggregation keeps a hot key to one row per map task), then per group.
+    A failing check never hides the others.
     """
     by = list(by)
     cols = sorted({c.column for c in checks if c.column}, key=df.columns.index)
     data = df.select(*by, *cols)
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    uniques = [c for c in checks if c.kind == "unique"]
+    key = uniques[0].column if len(uniques) == 1 else None
+
+    # Per-row indicator columns, summed at each level.
+    flags = {}
     for i, chk in enumerate(checks):
-        if chk.column:
-            aggs.append(F.count_if(missing(data, chk.column)).alias(f"_m{i}"))
+        if chk.column and chk.kind != "unique":
+            flags[f"_m{i}"] = missing(data, chk.column)
         pred = unexpected(data, chk)
         if pred is not None:
-            aggs.append(F.count_if(pred).alias(f"_u{i}"))
-    summary = data.groupBy(*by).agg(*aggs)
-
+            flags[f"_u{i}"] = pred
+    if key is None:
+        level = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
+                                      *[F.count_if(p).alias(n) for n, p in flags.items()])
+    else:
+        first = data.groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"),
+                                           *[F.count_if(p).alias(n) for n, p in flags.items()])
+        key_missing = missing(data, key)
+        level = first.withColumn("_keymiss", key_missing).groupBy(*by).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in flags],
+            F.coalesce(F.sum(F.when(F.col("_keymiss"), F.col("_n"))), F.lit(0)).alias("_kmiss"),
+            F.coalesce(F.sum(F.when(~F.col("_keymiss") & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("_dup"))
+    summary = level
     for i, chk in enumerate(checks):
-        if chk.kind != "unique":
-            continue
-        keyed = data.where(~missing(data, chk.column)).groupBy(*by, chk.column).count()
-        dup = keyed.groupBy(*by).agg(
-            F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias(f"_u{i}"))
-        keys = by or ["_all"]
-        if not by:  # both sides hold a single row; join them on a constant key
-            summary, dup = summary.withColumn("_all", F.lit(0)), dup.withColumn("_all", F.lit(0))
-        summary = summary.join(dup, keys, "left")
-        summary = summary.withColumn(f"_u{i}", F.coalesce(F.col(f"_u{i}"), F.lit(0)).cast("bigint"))
+        if chk.kind == "unique" and chk.column != key:
+            keyed = data.where(~missing(data, chk.column)).groupBy(*by, chk.column).count()
+            dup = keyed.groupBy(*by).agg(
+                F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias(f"_u{i}"))
+            miss = data.where(missing(data, chk.column)).groupBy(*by).agg(F.count(F.lit(1)).alias(f"_m{i}"))
+            keys = by or ["_all"]
+            if not by:  # single-row sides, joined on a constant key
+                summary, dup, miss = (x.withColumn("_all", F.lit(0)) for x in (summary, dup, miss))
+            summary = summary.join(dup, keys, "left").join(miss, keys, "left")
 
     rows = []
     n = F.col("_n").cast("bigint")
@@ -130,9 +147,12 @@ def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
         if chk.kind == "row_count":
             miss = unexp = F.lit(None).cast("bigint")
             ok = n.between(int(chk.lo), int(chk.hi))
+        elif chk.kind == "unique" and chk.column == key:
+            miss, unexp = F.col("_kmiss").cast("bigint"), F.col("_dup").cast("bigint")
+            ok = unexp == 0
         else:
-            miss = F.col(f"_m{i}").cast("bigint")
-            unexp = F.col(f"_u{i}").cast("bigint")
+            miss = F.coalesce(F.col(f"_m{i}"), F.lit(0)).cast("bigint")
+            unexp = F.coalesce(F.col(f"_u{i}"), F.lit(0)).cast("bigint")
             ok = unexp == 0
         rows.append(F.struct(
             F.lit(chk.name).alias("check_name"),

@@ -65,7 +65,9 @@ def approx_distinct_ids(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def new_products(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Ids whose least raw date is their first sighting, absent from the warehouse."""
-    first = records_with_id(lines).where("id is not null").groupBy("id").agg(F.min("dt").alias("first_dt"))
+    # The least date as DATE (fixed width) keeps the per-id minimum a hash aggregation.
+    first = records_with_id(lines).where("id is not null").groupBy("id").agg(
+        F.date_format(F.min(F.to_date("dt")), "yyyy-MM-dd").alias("first_dt"))
     known = warehouse.select("id").where("id is not null")
     return first.join(known, "id", "left_anti").select("id", "first_dt")
 

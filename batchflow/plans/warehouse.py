@@ -127,10 +127,11 @@ def stock_depletion_by_category(warehouse: DataFrame) -> DataFrame:
 
 
 def product_lifetime(warehouse: DataFrame) -> DataFrame:
-    rows = warehouse.where(F.col("id").isNotNull()).select("id", "dt").distinct()
-    out = rows.groupBy("id").agg(F.min("dt").alias("_f"), F.max("dt").alias("_l"),
+    # Dates as DATE (fixed width) keep min/max in a hash aggregation.
+    rows = warehouse.where(F.col("id").isNotNull()).select("id", F.to_date("dt").alias("day")).distinct()
+    out = rows.groupBy("id").agg(F.min("day").alias("_f"), F.max("day").alias("_l"),
                                  F.count(F.lit(1)).alias("days_present"))
-    first, last = F.to_date("_f"), F.to_date("_l")
+    first, last = F.col("_f"), F.col("_l")
     return out.select("id", first.alias("first_day"), last.alias("last_day"),
                       F.col("days_present").cast("int"),
                       (F.datediff(last, first) + 1 - F.col("days_present")).cast("int").alias("days_absent"))
@@ -173,26 +174,32 @@ DIFF_COLUMNS = ["brand", "category", "price", "rating", "stock", "title"]
 
 
 def daily_catalog_diff(warehouse: DataFrame) -> DataFrame:
-    """Per consecutive pair of warehouse dates: ids added, removed or changed, and the changed columns."""
-    state = daily_state(warehouse).select("id", "dt", *DIFF_COLUMNS)
+    """Per consecutive pair of warehouse dates: ids added, removed or changed, and the changed columns.
+
+    Each state is emitted twice, as the current state of its date and as the
+    previous state of the next date present; one grouping on (dt, id) then
+    pairs them, instead of a full outer join of two shuffled sides.
+    """
+    state = daily_state(warehouse).select("id", "dt", F.struct(*DIFF_COLUMNS).alias("_s"))
     # One row per date: the step to the previous date present.  Its size is
     # the number of dates, so it is broadcast.
     dates = warehouse.select("dt").distinct()
-    steps = dates.select("dt", F.lag("dt").over(Window.orderBy("dt")).alias("prev_dt")).where("prev_dt is not null")
-    cur = state.join(F.broadcast(steps), "dt").withColumn("_cur", F.lit(True))
-    nxt = steps.select(F.col("dt").alias("_next"), F.col("prev_dt").alias("dt"))
+    steps = dates.select("dt", F.lag("dt").over(Window.orderBy("dt")).alias("prev_dt"))
+    nxt = steps.where("prev_dt is not null").select(F.col("prev_dt").alias("dt"), F.col("dt").alias("_next"))
+    cur = state.join(F.broadcast(steps.where("prev_dt is not null")), "dt").select(
+        "dt", "id", "prev_dt", F.col("_s").alias("_c"), F.lit(None).alias("_p"))
     prev = state.join(F.broadcast(nxt), "dt").select(
-        F.col("_next").alias("dt"), "id", F.col("dt").alias("prev_dt"),
-        *[F.col(c).alias("_p_" + c) for c in DIFF_COLUMNS], F.lit(True).alias("_prev"))
-    both = cur.join(prev, ["dt", "id", "prev_dt"], "full")
-    diffs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_p_" + c)), F.lit(c)) for c in DIFF_COLUMNS]),
+        F.col("_next").alias("dt"), "id", F.col("dt").alias("prev_dt"), F.lit(None).alias("_c"), F.col("_s").alias("_p"))
+    both = cur.unionByName(prev).groupBy("dt", "id", "prev_dt").agg(
+        F.first("_c", ignorenulls=True).alias("_c"), F.first("_p", ignorenulls=True).alias("_p"))
+    diffs = F.filter(F.array(*[F.when(~F.col("_c")[c].eqNullSafe(F.col("_p")[c]), F.lit(c)) for c in DIFF_COLUMNS]),
                      lambda x: x.isNotNull())
-    change = (F.when(F.col("_cur").isNull(), "removed").when(F.col("_prev").isNull(), "added")
+    change = (F.when(F.col("_c").isNull(), "removed").when(F.col("_p").isNull(), "added")
               .when(F.size(diffs) > 0, "changed"))
     empty = F.array().cast("array<string>")
     out = both.select("dt", "id", "prev_dt", change.alias("change"),
-                      F.when(F.col("_cur") & F.col("_prev"), F.array_sort(diffs)).otherwise(empty)
-                      .alias("changed_columns"))
+                      F.when(F.col("_c").isNotNull() & F.col("_p").isNotNull(), F.array_sort(diffs))
+                      .otherwise(empty).alias("changed_columns"))
     return out.where("change is not null")
 
 
