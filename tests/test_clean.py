@@ -131,3 +131,13 @@ def test_checks_of_clean_match_reference_sql(spark, sf_dir, duck):
     clean = catalog.clean_lines(spark.read.parquet(f"{sf_dir}/raw_product_lines.parquet"))
     report = catalog.validate_days(clean)
     assert_same(rows_of(report), duck_rows(duck, reference_sql("clean_checks"), report.columns), "clean checks")
+
+
+def test_operator_jobs_compose_to_the_clean(spark, sf_dir):
+    from batchflow.jobs import operators, raw_zone
+
+    lines = spark.read.parquet(f"{sf_dir}/raw_product_lines.parquet")
+    assert rows_of(operators.flag_rows(spark, sf_dir)) == rows_of(catalog.clean_lines(lines))
+    assert operators.dedupe_by_key(spark, sf_dir).count() == raw_zone.dedupe_raw_first_arrival(spark, sf_dir).count()
+    casts = {r["line_id"]: r for r in operators.cast_columns(spark, sf_dir).collect()}
+    assert all(isinstance(r["id"], int) or r["id"] is None for r in casts.values())
