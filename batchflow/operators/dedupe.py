@@ -67,9 +67,15 @@ def attach_group_min(df: DataFrame, keys: Sequence[str], value: str, alias: str,
     same salting as ``mark_first``, so a group holding most rows is spread
     over ``salts`` join tasks.
     """
-    mins = df.groupBy(*keys).agg(F.min(value).alias(alias))
+    return attach_group_agg(df, keys, F.min(value), alias, value, salts)
+
+
+def attach_group_agg(df: DataFrame, keys: Sequence[str], agg: Column, alias: str, salt_by: str,
+                     salts: int = 16) -> DataFrame:
+    """Adds ``alias`` = ``agg`` over each key group; rows are salted by ``salt_by`` for the join back."""
+    mins = df.groupBy(*keys).agg(agg.alias(alias))
     mins = mins.select(*[F.col(k).alias("_w_" + k) for k in keys], alias).withColumn(
         "_w_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    rows = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(value)), F.lit(salts)))
+    rows = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
     cond = [F.col(k).eqNullSafe(F.col("_w_" + k)) for k in keys] + [F.col("_salt") == F.col("_w_salt")]
     return rows.join(mins, cond, "left").drop("_salt", "_w_salt", *["_w_" + k for k in keys])

@@ -166,23 +166,23 @@ def row_reasons(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (),
                 alias: str = "reasons") -> DataFrame:
     """Adds the ascending names of the row-level checks each row fails.
 
-    ``unique`` counts a value's rows within its group with a window, which
-    suits batches whose keys are already near-unique (a processed date).
+    ``unique`` counts each value's rows per group with a partial aggregation
+    and joins the count back salted by a row hash, so a value repeated on a
+    large share of rows never lands in one task.
     """
-    from pyspark.sql import Window
+    from batchflow.operators.dedupe import attach_group_agg
 
     flags = []
-    out = df
+    out = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns]))
     for chk in checks:
         if chk.kind == "unique":
-            w = Window.partitionBy(*by, chk.column)
-            out = out.withColumn(f"_cnt_{chk.name}", F.count(F.lit(1)).over(w))
+            out = attach_group_agg(out, [*by, chk.column], F.count(F.lit(1)), f"_cnt_{chk.name}", "_row_hash")
             flags.append(F.when(~missing(df, chk.column) & (F.col(f"_cnt_{chk.name}") > 1), F.lit(chk.name)))
         elif chk.kind != "row_count":
             flags.append(F.when(unexpected(df, chk), F.lit(chk.name)))
     names = F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
     out = out.withColumn(alias, names)
-    return out.drop(*[c for c in out.columns if c.startswith("_cnt_")])
+    return out.drop("_row_hash", *[c for c in out.columns if c.startswith("_cnt_")])
 
 
 class QualityGateError(AssertionError):

@@ -68,7 +68,7 @@ def new_products(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     # The least date as DATE (fixed width) keeps the per-id minimum a hash aggregation.
     first = records_with_id(lines).where("id is not null").groupBy("id").agg(
         F.date_format(F.min(F.to_date("dt")), "yyyy-MM-dd").alias("first_dt"))
-    known = warehouse.select("id").where("id is not null")
+    known = warehouse.select("id").where("id is not null").distinct()
     return first.join(known, "id", "left_anti").select("id", "first_dt")
 
 

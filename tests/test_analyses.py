@@ -204,3 +204,40 @@ def test_kmeans_and_anomalies_cover_products(wh):
     assert km and len({r["id"] for r in km}) == len(km) and all(r["distance"] >= 0 for r in km)
     an = price_anomalies(wh).collect()
     assert an and all(r["expected_price"] > 0 for r in an)
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_value_type_drift_matches_python(spark, sf):
+    import json as _json
+
+    from conftest import data_dir
+    from batchflow.functions.schemas import RAW_FIELDS
+
+    lines = spark.read.parquet(f"{data_dir(sf)}/raw_product_lines.parquet")
+    expected = Counter()
+    for r in lines.select("dt", "line").collect():
+        try:
+            obj = _json.loads(r["line"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            expected[(r["dt"], k, _kind(v))] += 1
+        for f in RAW_FIELDS:
+            if f not in obj:
+                expected[(r["dt"], f, "absent")] += 1
+    got = Counter({(r["dt"], r["field"], r["kind"]): r["records"] for r in raw.value_type_drift(lines).collect()})
+    assert got == expected
