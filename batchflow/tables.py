@@ -13,8 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from batchflow.functions.schemas import CLEAN_COLUMNS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer input partitions than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is read by a single task, and the JSON parsing above it runs
+    on one core.  Such a scan is hash-spread over the default parallelism;
+    a large input already has more splits than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def raw_lines(spark, tables_dir):
