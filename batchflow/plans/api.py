@@ -16,7 +16,7 @@ from batchflow.functions.casts import to_bigint
 from batchflow.functions.json import is_json_object
 from batchflow.functions.schemas import API_PRODUCT_SCHEMA, RAW_FIELDS
 from batchflow.operators.dedupe import dedupe_by_key
-from batchflow.operators.transforms import project_fields, stamp, unnest_pages
+from batchflow.operators.transforms import stamp, unnest_pages
 
 PAGE_KEYS = ["run_date", "page_offset"]
 

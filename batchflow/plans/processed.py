@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchflow.operators.quality import row_reasons, unexpected
-from batchflow.plans.catalog import catalog_checks, validate_days
+from batchflow.plans.catalog import catalog_checks
 from batchflow.functions.schemas import CLEAN_SCHEMA
 
 ROW_CHECK_NAMES = {"not_null": "null_id", "unique": "duplicate_id", "between": "price_out_of_range",

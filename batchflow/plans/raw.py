@@ -17,8 +17,8 @@ from batchflow.functions.json import is_blank, is_json_object
 from batchflow.functions.schemas import RAW_FIELDS
 from batchflow.operators.dedupe import first_per_key, mark_first
 from batchflow.operators.quality import (Check, between, matches, not_null, row_count, unique, validate)
-from batchflow.plans.catalog import (ARRIVAL_ORDER, CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT,
-                                     clean_lines, keep_valid, line_records, type_records)
+from batchflow.plans.catalog import (ARRIVAL_ORDER, CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT, keep_valid,
+                                     line_records, type_records)
 
 LINE_KEYS = ("line_id", "dt", *ARRIVAL_ORDER)
 

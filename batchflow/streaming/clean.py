@@ -22,9 +22,7 @@ from pyspark.sql import types as T
 
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from batchflow.operators.dedupe import dedupe_by_key
-from batchflow.operators.quality import missing, search, unexpected
-from batchflow.plans.catalog import (ARRIVAL_ORDER, CATEGORY_PATTERN, PRICE_LIMIT, catalog_checks,
-                                     keep_valid, line_records, type_records)
+from batchflow.plans.catalog import ARRIVAL_ORDER, PRICE_LIMIT, keep_valid, line_records, type_records
 from batchflow.workspace import path_exists
 
 LINE_SCHEMA = T.StructType([
