@@ -4,8 +4,8 @@ Every micro-batch is processed by ``foreachBatch`` with plain DataFrame
 operators.  A (dt, id) group is decided by its first-arriving record: within
 a batch the first arrival is chosen exactly (``dedupe_by_key`` on the
 arrival order), and across batches a keyed state table of the groups already
-decided, partitioned by ``dt``, removes groups seen in earlier batches.  Only
-the batch's own dates of that state are read.
+decided (``batch_id=<n>/dt=<date>`` folders) removes groups seen in earlier
+batches; partition pruning reads only the batch's own dates of that state.
 
 Outputs and state are written per batch id, replacing that batch's folder,
 so a batch replayed after a restart rewrites exactly what it wrote before:
@@ -35,9 +35,10 @@ KEY_SCHEMA = "dt string, id bigint, batch_id bigint"
 
 
 def _earlier(spark: SparkSession, root: str, schema: str, batch_id: int, dates: list[str]) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/batch_id=*"):
+    # Date folders only: a batch that decided no group leaves no date folder.
+    if not path_exists(spark, f"{root}/batch_id=*/dt=*"):
         return None
-    df = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*")
+    df = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*/dt=*")
     return df.where((F.col("batch_id") < batch_id) & F.col("dt").isin(dates))
 
 
@@ -85,7 +86,8 @@ class CleanStream:
         new = decide_batch(batch, batch_id, self.state_root)
         new = new.persist()
         try:
-            (new.select("dt", "id").write.mode("overwrite")
+            # Decided groups, partitioned by dt so later batches prune to their dates.
+            (new.select("dt", "id").write.mode("overwrite").partitionBy("dt")
              .parquet(f"{self.state_root}/batch_id={batch_id}"))
             clean = keep_valid(new).withColumn("is_price_reasonable", F.col("price") <= PRICE_LIMIT) \
                 .select(*CLEAN_COLUMNS)
