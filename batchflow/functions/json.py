@@ -27,11 +27,15 @@ def is_json_object(text) -> Column:
 
 
 def parse_record(line, schema=RAW_SCHEMA) -> Column:
-    """The line parsed with the declared raw schema; all-NULL unless an object."""
+    """The line parsed with the declared raw schema, in one JSON pass.
+
+    In permissive mode Spark's JSON reader yields NULL for every field of a
+    line that is not a JSON object (arrays, scalars, truncated text), so no
+    separate object test is needed here; jobs that classify lines use
+    ``is_json_object``.  A field of the wrong JSON type is NULL on its own.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(line, schema)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(line), parsed).otherwise(empty)
+    return F.from_json(line, schema)
 
 
 def with_line_kinds(lines: DataFrame, line_col: str = "line") -> DataFrame:
