@@ -159,21 +159,22 @@ class WatermarkedCounts:
         return row[0]["max_day"] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Observation
+        from batchflow.sinks.files import observed
+
         spark = batch.sparkSession
         prev = self._max.get(batch_id - 1) if batch_id - 1 in self._max else self._previous_max(spark, batch_id)
-        # One row per (event day, category) of the batch: small, and reused twice.
-        agg = event_records(batch).groupBy("event_day", "category").agg(
-            F.count(F.lit(1)).alias("accepted")).persist()
-        try:
-            kept = agg if prev is None else agg.where(F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
-            kept.write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
-            cur = agg.agg(F.max("event_day")).first()[0]
-            new = max([d for d in (prev, cur) if d is not None], default=None)
-            spark.createDataFrame([(new,)], "max_day date").write.mode("overwrite").parquet(
-                f"{self.root}/state/batch_id={batch_id}")
-            self._max = {batch_id: new}
-        finally:
-            agg.unpersist()
+        # The batch's greatest event day is observed while its counts are written.
+        obs = Observation()
+        agg = event_records(batch).groupBy("event_day", "category").agg(F.count(F.lit(1)).alias("accepted")) \
+            .observe(obs, F.max("event_day").alias("max_day"))
+        kept = agg if prev is None else agg.where(F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
+        kept.write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
+        cur = observed(obs, "max_day", None)
+        new = max([d for d in (prev, cur) if d is not None], default=None)
+        spark.createDataFrame([(new,)], "max_day date").write.mode("overwrite").parquet(
+            f"{self.root}/state/batch_id={batch_id}")
+        self._max = {batch_id: new}
 
     def result(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, f"{self.root}/counts/batch_id=*"):
