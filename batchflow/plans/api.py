@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from batchflow.functions.casts import to_bigint
 from batchflow.functions.json import is_json_object

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from batchflow.functions.casts import to_iso_date
 from batchflow.functions.json import is_json_object
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
-from batchflow.operators.quality import REPORT_SCHEMA, missing, search
+from batchflow.operators.quality import REPORT_SCHEMA, search
 from batchflow.plans.catalog import CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT
-from batchflow.streaming.clean import CleanStream, run_batches
+from batchflow.streaming.clean import run_batches
 from batchflow.workspace import path_exists
 
 
