@@ -2,7 +2,7 @@
 , tries AS (SELECT run_date, page_offset, count(*) AS n FROM api_responses GROUP BY run_date, page_offset),
 totals AS (
     SELECT run_date, count(*)::BIGINT AS attempts, count_if(NOT http_status BETWEEN 200 AND 299)::BIGINT AS failed_attempts,
-           min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+           timezone('UTC', min(fetched_at)) AS first_fetch, timezone('UTC', max(fetched_at)) AS last_fetch
     FROM api_responses GROUP BY run_date
 )
 SELECT t.run_date, t.attempts, (SELECT count(*) FROM tries r WHERE r.run_date = t.run_date)::BIGINT AS pages,
