@@ -24,7 +24,7 @@ from batchflow.llm.texts import slices
 from batchflow.llm.tokens import WordEncoder, expand, ragged_bytes, word_encoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Bytes under the rolling hash, and its mask: one cut per 64 bytes on average.
+#: Bytes under the rolling hash (a power of two), and its mask: one cut per 64 bytes on average.
 HASH_WINDOW = 8
 CUT_MASK = 63
 
@@ -36,9 +36,11 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def cut_points(data: np.ndarray) -> np.ndarray:
     """For each byte, whether a chunk ends right after it."""
-    rolled = np.zeros(len(data), np.uint32)
-    for back in range(min(HASH_WINDOW, len(data))):
-        rolled[back:] += (data[:len(data) - back].astype(np.uint32) + 1) * np.uint32(pow(0x9E3779B1, back + 1, 1 << 32))
+    rolled, factor, span = data.astype(np.uint32) + np.uint32(1), 0x9E3779B1, 1
+    while span < HASH_WINDOW:  # the hash of 2n bytes from those of n
+        wider = rolled.copy()
+        wider[span:] += rolled[:-span] * np.uint32(factor)
+        rolled, factor, span = wider, factor * factor % (1 << 32), 2 * span
     return (rolled >> np.uint32(20)) & np.uint32(CUT_MASK) == 0
 
 
@@ -98,8 +100,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", decoded: bool =
                 ids, begins = encode_chunked(encoder, part.column(text))
                 out = [part.column(c) for c in kept] + [pa.array(np.diff(begins)), ragged_bytes(ids, begins)]
                 if decoded:
-                    runs = [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                    out.append(pa.array(encoder.tokenizer.decode_batch(runs, skip_special_tokens=False), pa.string()))
+                    out.append(encoder.decode(ids, begins))
                 yield pa.RecordBatch.from_arrays(out, names=[*kept, "n_tokens", "ids"] + ["decoded"] * decoded)
 
     return docs.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ class WordEncoder:
         whole = self._ids("white space")
         if whole != self._ids("white") + self._ids("space") or whole != self._ids("white\n\t space "):
             raise ValueError(f"{path}: its tokens depend on white space; words can't be encoded one by one")
-        self.max_words = max_words
+        self.max_words, self.pieces = max_words, None
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -39,7 +39,7 @@ class WordEncoder:
         self.slot: dict[str, int] = {}
         self.flat, self.begin = array("I"), array("q", [0])
 
-    def _learn(self, new: list[str], group: int = 500) -> None:
+    def _learn(self, new: list[str], group: int = 50) -> None:
         """Encodes new words, many in one text; each token's place tells its word."""
         for at in range(0, len(new), group):
             part = new[at:at + group]
@@ -70,6 +70,18 @@ class WordEncoder:
         return ids, ends[bounds - bounds[0]]
 
 
+    def decode(self, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+        """The text of each run of ids, special tokens included."""
+        if self.tokenizer.decoder is None:  # the library then joins the tokens with spaces
+            if self.pieces is None:
+                size = self.tokenizer.get_vocab_size()
+                self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
+            runs = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), self.pieces.take(pa.array(ids)))
+            return pc.binary_join(runs, " ")
+        runs = [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+        return pa.array(self.tokenizer.decode_batch(runs, skip_special_tokens=False), pa.string())
+
+
 def expand(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``values[start:start + length]`` one after the other, and where each begins there."""
     ends = np.concatenate([[0], np.cumsum(lengths)])
