@@ -191,26 +191,31 @@ def judge(measured: DataFrame, references: list[dict]) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """All columns of ``docs`` and ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, class_distance, word_distance, kept``.
+    """All columns of ``docs`` but the text, and ``text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, class_distance, word_distance, kept``.
 
     One row per input row, repeated rows included.  NULL, empty and blank
     texts have no words and fail.  Without any document of a known language
     there is no reference, and the plain rules decide alone.  Columns of
     ``docs`` that bear a result's name are replaced.
+
+    The measures, a few numbers per document, are written once: references
+    and verdicts then need a single pass over the texts.
     """
-    measured = measure(docs, text)
+    path = run_dir(docs.sparkSession, "document_quality")
+    measure(docs.withColumn("text_hash", F.xxhash64(text)), text).drop(text).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
     return judge(measured, language_references(measured, lang))
 
 
-def document_quality(spark, tables_dir: str) -> DataFrame:
-    """The counts and the verdict of every document.
+def good_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that are kept, unchanged."""
+    judged = judge_quality(docs.select(key, text, lang), text, lang)
+    bad = judged.where(~F.col("kept")).select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(bad, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
 
-    The measures, a few numbers per document, are written once, so that the
-    references and the verdicts need a single pass over the texts.
-    """
+
+def document_quality(spark, tables_dir: str) -> DataFrame:
+    """The counts and the verdict of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
-    path = run_dir(spark, "document_quality")
-    measure(docs).drop("text").write.parquet(path)
-    measured = spark.read.parquet(path)
-    return judge(measured, language_references(measured)).drop("lang")
+    return judge_quality(docs).drop("lang", "text_hash")

@@ -16,7 +16,7 @@ from batchflow.workspace import run_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge_quality(docs).where("kept").select(*docs.columns)
+    return quality.good_documents(docs).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
