@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchflow.llm.shingles import all_shingles, mixed, shingle_sets
@@ -39,6 +39,8 @@ COUNTERS = 1 << 22
 RANGES = 32
 #: Documents of a group that are multiplied at a time.
 BLOCK_DOCS = 1024
+#: Up to so many ids (8 bytes each) are sent to all tasks; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_levels(docs: DataFrame) -> bytes:
@@ -183,9 +185,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     prefixes(docs, shingle_levels(docs)).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     # One document stands for each set.  A shingle of a single node joins nothing.
-    firsts = sets.where("node IS NOT NULL").select("node", F.explode("prefix").alias("gram"))
-    shared = firsts.groupBy("gram").agg(F.min("node").alias("src"), F.max("node").alias("_max")).where("src < _max")
-    candidates = firsts.join(shared.select("gram", "src"), "gram").where("node != src").select("src", F.col("node").alias("dst"))
+    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
+    lowest = F.min("node").over(Window.partitionBy("gram"))
+    candidates = nodes.select("node", F.explode("prefix").alias("gram")).select(
+        F.col("node").alias("src"), lowest.alias("dst")).where("src != dst")
     groups = connected_components(candidates).withColumnRenamed("component", "group")
     member = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node")
     member = member.withColumn("block_of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
@@ -201,7 +205,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
                 grams, begins = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays([pa.array(set_hashes(grams, begins)), ragged_bytes(grams, begins)], ["node", "grams"])
 
-    texts = docs.join(member.select(F.col("_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("text")
+    ids = member.select(F.col("_id").alias("doc_id")).distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.join(ids, "doc_id", "left_semi").select("text")
     full = texts.mapInArrow(full_sets, "node bigint, grams binary").dropDuplicates(["node"]).join(member, "node")
     # Block i of a group meets every block j: as the left one where i <= j, else as the right one.
     met = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
