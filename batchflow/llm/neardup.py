@@ -39,8 +39,8 @@ COUNTERS = 1 << 22
 RANGES = 32
 #: Documents of a group that are multiplied at a time.
 BLOCK_DOCS = 1024
-#: Up to so many ids (8 bytes each) are sent to all tasks; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Up to so many candidate documents (40 bytes each) are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def shingle_levels(docs: DataFrame) -> bytes:
@@ -203,13 +203,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, begins = shingle_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(set_hashes(grams, begins)), ragged_bytes(grams, begins)], ["node", "grams"])
+                own = pa.array(set_hashes(grams, begins) == part.column("node").to_numpy())  # ids may repeat
+                yield part.drop_columns(["text"]).append_column("grams", ragged_bytes(grams, begins)).filter(own)
 
-    ids = member.select(F.col("_id").alias("doc_id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, "doc_id", "left_semi").select("text")
-    full = texts.mapInArrow(full_sets, "node bigint, grams binary").dropDuplicates(["node"]).join(member, "node")
+    if member.count() <= BROADCAST_ROWS:
+        member = F.broadcast(member)
+    full = docs.join(member, docs["doc_id"].eqNullSafe(member["_id"])).select("group", "blocks", "block", "node", "text").mapInArrow(
+        full_sets, "group bigint, blocks bigint, block bigint, node bigint, grams binary")
     # Block i of a group meets every block j: as the left one where i <= j, else as the right one.
     met = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     tasks = met.select(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
