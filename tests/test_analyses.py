@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_rows, rows_of
+from table_rows import assert_same, duck_rows, rows_of
 from batchflow.functions.text import tokenize
 from batchflow.jobs import raw_zone, warehouse as wh_jobs
 from batchflow.plans import raw, text, warehouse
@@ -222,7 +222,7 @@ def _kind(v):
 def test_value_type_drift_matches_python(spark, sf):
     import json as _json
 
-    from conftest import data_dir
+    from table_rows import data_dir
     from batchflow.functions.schemas import RAW_FIELDS
 
     lines = spark.read.parquet(f"{data_dir(sf)}/raw_product_lines.parquet")

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck_rows, rows_of
+from table_rows import assert_same, data_dir, duck_rows, rows_of
 from batchflow.functions.schemas import CLEAN_COLUMNS
 from batchflow.plans import catalog
 from batchflow.plans.sql import reference_sql

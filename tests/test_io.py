@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from batchflow.functions.schemas import CLEAN_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 from batchflow.sinks.files import write_day, write_days
 from batchflow.sinks.jsonl import write_jsonl_days

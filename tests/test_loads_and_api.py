@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from batchflow import tables
 from batchflow.functions.schemas import CLEAN_COLUMNS
 from batchflow.jobs import api as api_jobs, processed as proc_jobs, zones

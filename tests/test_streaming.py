@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir, rows_of
+from table_rows import data_dir, rows_of
 from batchflow.functions.casts import to_iso_date
 from batchflow.plans import catalog
 from batchflow.streaming.clean import LINE_SCHEMA, stream_clean
