@@ -194,15 +194,20 @@ class QualityGateError(AssertionError):
         super().__init__(f"quality checks failed for {sorted(set(failed))}")
 
 
-def gate(report: DataFrame, by: Sequence[str] = ("dt",), raise_on_failure: bool = True) -> tuple[list, list]:
+def gate(report: DataFrame, by: Sequence[str] = ("dt",), raise_on_failure: bool = True,
+         expected: Sequence[tuple] = ()) -> tuple[list, list]:
     """Collects the (small) report; returns (passing groups, failing groups).
 
+    An ``expected`` group that the report lacks had no rows at all, and fails.
+
     Every group is evaluated before the error is raised, so the error lists
     all failing groups and carries the whole report.
     """
     by = list(by)
     rows = report.collect()
     outcome: dict[tuple, bool] = {}
+    reported = {tuple(r[c] for c in by) for r in rows}
+    outcome.update({tuple(k): False for k in expected if tuple(k) not in reported})
     for r in rows:
         key = tuple(r[c] for c in by)
         outcome[key] = outcome.get(key, True) and bool(r["success"])

@@ -216,7 +216,7 @@ def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str,
     write_day(clean, processed_root, ds)
     processed = read_zone(spark, processed_root, dates=[ds])
     report = validate_days(processed, max_rows)
-    gate(report, raise_on_failure=True)
+    gate(report, raise_on_failure=True, expected=[(ds,)])
     table.ensure(CLEAN_SCHEMA)
     loaded = table.replace_dates(processed)
     return {"ds": ds, "landed": landed, "loaded": loaded}
