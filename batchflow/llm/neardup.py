@@ -2,18 +2,18 @@
 
 The join is a sparse matrix product: documents by shingles, times its
 transpose, gives the overlap of every two documents.  Most of it is never
-computed.  Two sets of Jaccard similarity t or more share one of the first
-``|s| - ceil(t |s|) + 1`` shingles of each, in any order common to all.  With
-rare shingles first, few documents share such a shingle: those that do form
-*candidate groups*.  A group is multiplied in blocks of documents, so a large
-one is many tasks, and a pair is discarded when its overlap stays below the
-bound that both sizes set.  Each task returns links that span what it joined,
-not all pairs.
-
-How often a shingle occurs comes from a fixed table of counters, filled from
-all documents.  It only orders shingles: the links are the same whatever it
-says.  Equal sets are one *node* of the join (told apart, like shingles, by
-64-bit hashes).
+computed.  Similar documents share most shingles, so in any order common to
+all they also share several of their first ones.  A document that shares too
+few of its own first shingles with others links with nothing and leaves the
+join.  Those that stay and share such a shingle form *candidate groups*.  A
+group is multiplied in blocks of documents, so a large one is many tasks, and a
+pair is discarded when its overlap stays below the bound that both sizes set.
+Each task returns links that span what it joined, not all pairs.
+
+Rare shingles come first.  How often one occurs is read from a fixed table of
+counters, filled from all documents.  It only orders shingles: the links are
+the same whatever it says.  Equal sets are one *node* of the join (told apart,
+like shingles, by 64-bit hashes).
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchflow.llm.shingles import all_shingles, mixed, shingle_sets
+from batchflow.llm.shingles import mixed, shingle_sets
 from batchflow.llm.texts import slices
 from batchflow.llm.tokens import expand, ragged_bytes
 from batchflow.operators.components import connected_components
@@ -37,27 +37,48 @@ MIN_PERCENT = 75
 #: Counters of the frequency table (4 bytes each in a task, 1 when sent out), and in how many ranges they are summed.
 COUNTERS = 1 << 22
 RANGES = 32
+#: Similar documents of n shingles or more share n // SHARED_PART + 1 of their first ones.  Smaller: longer prefixes, fewer candidates.
+SHARED_PART = 8
+#: The first shingles of all documents are dealt to tasks of about so many (12 bytes each).
+BUCKET_SHINGLES = 1 << 21
 #: Documents of a group that are multiplied at a time.
 BLOCK_DOCS = 1024
 #: Up to so many candidate documents (40 bytes each) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
-def shingle_levels(docs: DataFrame) -> bytes:
-    """For each counter, the binary logarithm of how many shingles of all documents fall on it."""
+def set_hashes(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """One hash per set; equal sets have equal ones."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams ^ np.uint64(0x5851F42D4C957F2D)))])
+    return mixed(sums[begins[1:]] - sums[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, node`` of every document, and rows of ``range, counts``: each task's shingle counters."""
     step = COUNTERS // RANGES
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                grams, _ = all_shingles(part.column("text"))
+                grams, begins = shingle_sets(part.column("text"))
                 total += np.bincount(grams & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
+                n, none = np.diff(begins), pa.nulls(part.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(n), pa.array(set_hashes(grams, begins), mask=n == 0),
+                     none.cast(pa.int32()), none.cast(pa.binary())], ["doc_id", "n_shingles", "node", "range", "counts"])
         packed = [zlib.compress(total[i * step:(i + 1) * step].tobytes(), 1) for i in range(RANGES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int32()), pa.array(packed, pa.binary())], ["range", "counts"])
+        none = pa.nulls(RANGES, pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(RANGES), pa.int32()), pa.array(packed, pa.binary())],
+                                         ["doc_id", "n_shingles", "node", "range", "counts"])
+
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, range int, counts binary")
 
+
+def shingle_levels(counters: DataFrame) -> bytes:
+    """For each counter, the binary logarithm of how many documents' shingles fall on it."""
     def level(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(step, np.int64)
+        total = np.zeros(COUNTERS // RANGES, np.int64)
         for batch in tables:
             for counts in batch.column("counts"):
                 total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
@@ -65,19 +86,18 @@ def shingle_levels(docs: DataFrame) -> bytes:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()], pa.binary())],
                                          ["range", "levels"])
 
-    rows = docs.select("text").mapInArrow(count, "range int, counts binary").groupBy("range").applyInArrow(
-        level, "range int, levels binary").collect()
+    rows = counters.groupBy("range").applyInArrow(level, "range int, levels binary").collect()
     return b"".join(r["levels"] for r in sorted(rows)) or bytes(COUNTERS)
 
 
-def set_hashes(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """One hash per set; equal sets have equal ones."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams ^ np.uint64(0x5851F42D4C957F2D)))])
-    return mixed(sums[begins[1:]] - sums[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
+def first_shingles(docs: DataFrame, levels: bytes, buckets: int) -> DataFrame:
+    """``bucket, grams, nodes, runs``: the first shingles of all documents, dealt to buckets by their hash.
 
-
-def prefixes(docs: DataFrame, levels: bytes) -> DataFrame:
-    """``doc_id, n_shingles, node, prefix``: per document, the shingles that a similar one must share one of."""
+    A row holds those of some texts: the hashes' upper halves, and the nodes
+    they belong to with the number of hashes of each.  A document of n
+    shingles gives the ``n - ceil(t n)`` that a similar one may lack, and as
+    many more as it has to share.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +105,54 @@ def prefixes(docs: DataFrame, levels: bytes) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, begins = shingle_sets(part.column("text"))
-                n = np.diff(begins)
-                rank = level[grams & np.uint64(COUNTERS - 1)].astype(np.uint64)
+                n, nodes = np.diff(begins), set_hashes(grams, begins)
                 # One sort key: text, level, and the hash's upper bits.  Ties don't matter: they are all but impossible.
-                owner = np.repeat(np.arange(len(n), dtype=np.uint64), n)
+                rank = level[grams & np.uint64(COUNTERS - 1)].astype(np.uint64)
                 order = np.argsort((rank << np.uint64(56)) | (grams >> np.uint64(8)))
-                order = order[np.argsort(owner[order].astype(np.uint32 if len(n) > 1 << 16 else np.uint16), kind="stable")]
-                take = np.where(n > 0, n - -(-MIN_PERCENT * n // 100) + 1, 0)
-                firsts, ends = expand(grams[order], begins[:-1], take)
-                nodes = set_hashes(grams, begins)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(n), pa.array(nodes, mask=n == 0),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(firsts.view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "prefix"])
-
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, node bigint, prefix array<bigint>")
+                text = np.repeat(np.arange(len(n)), n).astype(np.uint16 if len(n) <= 1 << 16 else np.uint32)
+                order = order[np.argsort(text[order], kind="stable")]
+                take = np.zeros(len(n), np.int64)
+                one = np.unique(nodes, return_index=True)[1]  # equal sets of these texts count once
+                take[one] = np.where(n[one] > 0, n[one] - -(-MIN_PERCENT * n[one] // 100) + n[one] // SHARED_PART + 1, 0)
+                firsts, _ = expand(grams[order], begins[:-1], take)
+                text = np.repeat(np.arange(len(n)), take)
+                bucket = (firsts & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+                order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
+                firsts, text, bucket = firsts[order], text[order], bucket[order].astype(np.int64)
+                new = np.flatnonzero(np.diff(bucket * len(n) + text, prepend=-1))
+                held, cuts = np.unique(bucket, return_index=True)
+                cuts = np.append(cuts, len(bucket))
+                runs = np.searchsorted(new, cuts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held), ragged_bytes((firsts >> np.uint64(32)).astype(np.uint32), cuts), ragged_bytes(nodes[text[new]], runs),
+                     ragged_bytes(np.diff(new, append=len(bucket)).astype(np.uint32), runs)], ["bucket", "grams", "nodes", "runs"])
+
+    return docs.select("text").mapInArrow(run, "bucket bigint, grams binary, nodes binary, runs binary")
+
+
+def shared_shingles(dealt: DataFrame) -> DataFrame:
+    """``gram, node``: the first shingles that several nodes have, once for each of these.
+
+    Few different shingles may meet under one ``gram``; that only adds candidates.
+    """
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, nodes = [], []
+        for batch in batches:
+            for g, n, r in zip(*(batch.column(c).to_pylist() for c in ("grams", "nodes", "runs")), strict=True):
+                grams.append(np.frombuffer(g, np.uint32))
+                nodes.append(np.repeat(np.frombuffer(n, np.int64), np.frombuffer(r, np.uint32)))
+        gram, node = np.concatenate(grams), np.concatenate(nodes)
+        order = np.lexsort((node, gram))
+        gram, node = gram[order], node[order]
+        same = gram[1:] == gram[:-1]
+        new = np.append(True, ~same | (node[1:] != node[:-1]))
+        gram, node = gram[new], node[new]
+        same = np.concatenate([[False], gram[1:] == gram[:-1], [False]])
+        keep = same[1:] | same[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(gram[keep].astype(np.int64) | (key[0].as_py() << 32)), pa.array(node[keep])],
+                                         ["gram", "node"])
+
+    return dealt.groupBy("bucket").applyInArrow(run, "gram bigint, node bigint")
 
 
 def block_links(sizes: np.ndarray, grams: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,16 +235,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     path = run_dir(spark, "near_duplicates")
-    prefixes(docs, shingle_levels(docs)).write.parquet(f"{path}/sets")
+    measure(docs).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    # One document stands for each set.  A shingle of a single node joins nothing.
-    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-    lowest = F.min("node").over(Window.partitionBy("gram"))
-    candidates = nodes.select("node", F.explode("prefix").alias("gram")).select(
-        F.col("node").alias("src"), lowest.alias("dst")).where("src != dst")
+    levels = shingle_levels(sets.where("range IS NOT NULL").select("range", "counts"))
+    sets = sets.where("range IS NULL").select("doc_id", "n_shingles", "node")
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    dealt = first_shingles(docs, levels, RANGES + shingles // BUCKET_SHINGLES)
+    shared_shingles(dealt).write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
+    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    # The smallest set similar to one of n shingles has ceil(t n), and sets how many the two must share.
+    nodes.join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("shares")), "node").where(
+        F.expr(f"shares > ceil({MIN_PERCENT} * n / 100) div {SHARED_PART}")).select("node", "doc_id").write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+    shared = shared.join(nodes.select("node"), "node")
+    lowest = shared.groupBy("gram").agg(F.min("node").alias("dst"))
+    candidates = shared.join(lowest, "gram").where("node != dst").select(F.col("node").alias("src"), "dst")
     groups = connected_components(candidates).withColumnRenamed("component", "group")
-    member = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node")
+    member = nodes.join(groups, "node")
     member = member.withColumn("block_of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
     size = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("blocks"))
     member = member.join(size, "group").select("group", "blocks", "node", F.col("doc_id").alias("_id"), (
