@@ -48,6 +48,30 @@ def test_near_duplicates(docs, no_docs):
     assert neardup.link_documents(no_docs).count() == 0
 
 
+def test_near_duplicates_against_all_pairs(spark):
+    """Made-up texts with a shared passage and copies changed at random, many of them close to the threshold."""
+    rng = np.random.default_rng(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for size in rng.integers(5, 150, 60):
+        base = [f"w{i}" for i in rng.integers(0, 10_000, size)] + passage[:rng.integers(0, 60)]
+        for changes in (0, *rng.integers(0, 1 + len(base) // 15, 3)):
+            copy = list(base)
+            for at in rng.integers(0, len(base), changes):
+                copy[at] = f"x{rng.integers(0, 10_000)}"
+            texts.append(copy)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    smallest = list(range(len(sets)))
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    while any(smallest[i] != smallest[j] for i, j in pairs):
+        for i, j in pairs:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.link_documents(rows).collect()}
+    assert got == {i: (len(s), smallest[i]) for i, s in enumerate(sets)}
+    assert 60 < len(set(smallest)) < len(sets)
+
+
 def test_mixing_meets_targets(docs):
     placed = mixing.sized_documents(docs, "doc_id", "text", "source")
     sources = {r["source"]: r for r in mixing.source_targets(placed).collect()}
