@@ -20,11 +20,13 @@ def unnest_pages(pages: DataFrame, body_col: str, field: str, item_schema: T.Str
     """One row per element of the ``field`` array of each JSON page body.
 
     A page without the key, or with a null or empty array, gives no rows;
-    repeats are kept, and ``pos_col`` is the element's 0-based index.
+    repeats are kept, and ``pos_col`` is the element's 0-based index.  Elements
+    are parsed one by one: one that is not an object gives a row of NULLs.
     """
-    page_schema = T.StructType([T.StructField(field, T.ArrayType(item_schema))])
-    parsed = pages.select(*keep, F.from_json(body_col, page_schema)[field].alias("_items"))
-    return parsed.select(*keep, F.posexplode("_items").alias(pos_col, "_item")).select(
+    page_schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
+    texts = pages.select(*keep, F.from_json(body_col, page_schema)[field].alias("_items")).select(
+        *keep, F.posexplode("_items").alias(pos_col, "_text"))
+    return texts.select(*keep, pos_col, F.from_json("_text", item_schema).alias("_item")).select(
         *keep, pos_col, *[F.col("_item")[f.name].alias(f.name) for f in item_schema.fields])
 
 
