@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 
 class WordEncoder:
@@ -29,6 +29,10 @@ class WordEncoder:
         whole = self._ids("white space")
         if whole != self._ids("white") + self._ids("space") or whole != self._ids("white\n\t space "):
             raise ValueError(f"{path}: its tokens depend on white space; words can't be encoded one by one")
+        # Words hold no line break, so it can stand between them as a token of its own.
+        self.size = self.tokenizer.get_vocab_size()
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.between = self.tokenizer.token_to_id("\n")
         self.max_words, self.pieces = max_words, None
         self._forget()
 
@@ -39,18 +43,16 @@ class WordEncoder:
         self.slot: dict[str, int] = {}
         self.flat, self.begin = array("I"), array("q", [0])
 
-    def _learn(self, new: list[str], group: int = 50) -> None:
-        """Encodes new words, many in one text; each token's place tells its word."""
+    def _learn(self, new: list[str], group: int = 500) -> None:
+        """Encodes new words, many in one text, with a token between them that no word can hold."""
         for at in range(0, len(new), group):
             part = new[at:at + group]
-            starts = np.cumsum([0] + [len(w) + 1 for w in part])
-            got = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            place = np.array([s for s, _ in got.offsets], dtype=np.int64)
-            n = np.bincount(np.searchsorted(starts, place, "right") - 1, minlength=len(part))
-            ends = self.begin[-1] + np.cumsum(n)
+            [got] = self.tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)
+            ids = np.array([*got.ids, self.between], np.uint32)
+            ends = np.flatnonzero(ids == self.between) - np.arange(len(part)) + self.begin[-1]
             for word in part:
                 self.slot[word] = len(self.slot)
-            self.flat.extend(got.ids)
+            self.flat.frombytes(ids[ids != self.between].tobytes())
             self.begin.frombytes(ends.astype(np.int64).tobytes())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +71,11 @@ class WordEncoder:
         bounds = words.offsets.to_numpy()
         return ids, ends[bounds - bounds[0]]
 
-
     def decode(self, ids: np.ndarray, begins: np.ndarray) -> pa.Array:
         """The text of each run of ids, special tokens included."""
         if self.tokenizer.decoder is None:  # the library then joins the tokens with spaces
             if self.pieces is None:
-                size = self.tokenizer.get_vocab_size()
-                self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
+                self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(self.size)], pa.string())
             runs = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), self.pieces.take(pa.array(ids)))
             return pc.binary_join(runs, " ")
         runs = [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
