@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchflow import tables
-from batchflow.plans import models, text, warehouse as wh
+from batchflow.plans import models, prices, text, warehouse as wh
 
 
 def _wh(spark, tables_dir):
@@ -32,6 +32,16 @@ def price_change_events(spark, tables_dir):
     return wh.price_change_events(_wh(spark, tables_dir))
 
 
+def stale_price_report(spark, tables_dir):
+    """Products whose price stood still for seven snapshots or more, and how common that is in their category."""
+    return prices.stale_prices(_wh(spark, tables_dir))
+
+
+def category_price_index(spark, tables_dir):
+    """Chained price index per category, over products present on consecutive snapshots."""
+    return prices.category_price_index(_wh(spark, tables_dir))
+
+
 def category_daily_summary(spark, tables_dir):
     """Per date and category: products, prices, rating, stock and out-of-stock rows."""
     return wh.category_daily_summary(_wh(spark, tables_dir))

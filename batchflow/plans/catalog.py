@@ -15,9 +15,10 @@ stays in the processed zone; only its load is held back).
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.functions.json import raw_records
@@ -27,7 +28,7 @@ from batchflow.operators.quality import between, gate, matches, not_null, row_co
 from batchflow.operators.transforms import (cast_columns, fill_defaults, filter_rows, flag_rows,
                                             flatten_struct, parse_date)
 from batchflow.sinks.files import write_day, write_days
-from batchflow.sinks.table import PartitionedTable
+from batchflow.sinks.table import PartitionedTable, is_configured
 from batchflow.sources.parquet import read_zone
 
 # Allowed category text: ASCII letters, digits, underscore, hyphen and space.
@@ -98,22 +99,26 @@ def dates_of(df: DataFrame) -> list[str]:
     return sorted(r["dt"] for r in df.select("dt").distinct().collect())
 
 
-def load_passing(processed: DataFrame, table: PartitionedTable, max_rows: int = MAX_ROWS,
-                 mode: str = "append") -> dict:
+def load_passing(processed: DataFrame, table: PartitionedTable, settings: Mapping[str, str] | None,
+                 max_rows: int = MAX_ROWS, mode: str = "append") -> dict:
     """Loads every date of ``processed`` that passes all five checks.
 
+    Skips without error, loading nothing, unless every connection setting is present.
+
     ``mode="append"`` appends (a date loaded before then appears twice, as in
     the daily load); ``mode="replace"`` replaces the passing dates' rows.
-    Returns the passing and failing dates and the rows loaded.
+    Returns the status, the failing dates, and the rows loaded of each passing date.
     """
+    if not is_configured(settings):
+        return {"status": "skipped", "failing": [], "rows": {}}
     table.ensure(CLEAN_SCHEMA)
-    passing, failing = gate(validate_days(processed, max_rows), raise_on_failure=False)
-    passing = [p[0] for p in passing]
-    rows = 0
-    if passing:
-        batch = processed.where(F.col("dt").isin(passing))
-        rows = table.append(batch) if mode == "append" else table.replace_dates(batch)
-    return {"passing": passing, "failing": [f[0] for f in failing], "rows": rows}
+    report = validate_days(processed, max_rows).collect()
+    failing = {r["dt"] for r in report if not r["success"]}
+    rows = {r["dt"]: r["element_count"] for r in sorted(report, key=lambda r: r["dt"]) if r["dt"] not in failing}
+    if rows:
+        batch = processed.where(F.col("dt").isin(list(rows)))
+        table.append(batch) if mode == "append" else table.replace_dates(batch)
+    return {"status": "loaded", "failing": sorted(failing), "rows": rows}
 
 
 # -- backfill with restart ------------------------------------------------------
@@ -158,6 +163,10 @@ def backfill(spark: SparkSession, lines: DataFrame, processed_root: str, table:
         processed = read_zone(spark, processed_root, dates=batch)
         report = validate_days(processed, max_rows)
         rows = report.collect()
+        empty = sorted(set(batch) - {r["dt"] for r in rows})
+        if empty:  # a date without clean rows has a report too, and fails its row count
+            none = validate(processed.where(F.lit(False)), catalog_checks(max_rows)).collect()
+            rows += [Row(dt=d, **r.asDict()) for d in empty for r in none]
         passing = sorted({r["dt"] for r in rows} - {r["dt"] for r in rows if not r["success"]})
         step("checked", batch)
         if passing:
@@ -185,6 +194,7 @@ def resolve_run_date(ds: str | None, available: Sequence[str]) -> str:
         ds = max(available)
     if not DATE_RE.match(ds):
         raise ValueError(f"run date must be YYYY-MM-DD, got {ds!r}")
+    date.fromisoformat(ds)  # refuses days that no calendar has
     return ds
 
 
@@ -259,8 +269,6 @@ def load_day(processed_root_or_df, table: PartitionedTable, ds: str, settings=No
     Skips without error, loading nothing, unless every connection setting
     is present.  Returns the status and the number of rows appended.
     """
-    from batchflow.sinks.table import is_configured
-
     if not is_configured(settings):
         return {"status": "skipped", "rows": 0}
     df = processed_root_or_df

@@ -38,7 +38,7 @@ DIMENSIONS = ["width", "height", "depth", "weight"]
 
 
 def kmeans_dimensions(warehouse: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """``id, cluster, distance`` for current products with all four measures present."""
+    """``id, cluster``, the measures and ``distance`` of every current product; one that lacks a measure has no cluster."""
     cur = current_snapshot(warehouse)
     ok = F.lit(True)
     for c in DIMENSIONS:
@@ -60,7 +60,8 @@ def kmeans_dimensions(warehouse: DataFrame, k: int = 6, seed: int = 7) -> DataFr
     joined = feats.join(F.broadcast(cdf), "cluster")
     dist = F.sqrt(F.aggregate(F.zip_with("_f", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                               lambda acc, x: acc + x))
-    return joined.select("id", "cluster", *DIMENSIONS, dist.alias("distance"))
+    found = joined.select("id", "cluster", *DIMENSIONS, dist.alias("distance"))
+    return found.unionByName(cur.where(~ok).select("id", *DIMENSIONS), allowMissingColumns=True)
 
 
 def _text_features(df: DataFrame) -> DataFrame:
@@ -100,9 +101,12 @@ def impute_category(warehouse: DataFrame, top_features: int = 300, smoothing: fl
 
 
 def price_anomalies(warehouse: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """``id, category, brand, price, expected_price, z_score, is_anomaly`` for current products with a positive price."""
+    """``id, category, brand, price, expected_price, z_score, is_anomaly`` of every current product.
+
+    Those without a positive price have no scores.
+    """
     cur = current_snapshot(warehouse)
-    ok = (F.col("price") > 0) & ~F.isnan("price")
+    ok = F.coalesce((F.col("price") > 0) & ~F.isnan("price"), F.lit(False))
     num = []
     rows = cur.where(ok).select("id", "category", "brand", "price", *DIMENSIONS)
     # Spark ML cannot name a one-hot slot after an empty string.
@@ -121,10 +125,11 @@ def price_anomalies(warehouse: DataFrame, threshold: float = 3.0) -> DataFrame:
     ])
     scored = pipe.fit(rows).transform(rows).withColumn("_r", F.col("_y") - F.col("_yhat"))
     spread = scored.groupBy("category").agg(F.stddev_samp("_r").alias("_sd"), F.avg("_r").alias("_mu"))
-    j = scored.join(spread, "category")
+    j = scored.join(spread.withColumnRenamed("category", "_of"), F.col("category").eqNullSafe(F.col("_of")))
     z = F.when(F.col("_sd") > 0, (F.col("_r") - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0))
-    return j.select("id", "category", "brand", "price", F.exp("_yhat").alias("expected_price"),
-                    z.alias("z_score"), (F.abs(z) >= threshold).alias("is_anomaly"))
+    found = j.select("id", "category", "brand", "price", F.exp("_yhat").alias("expected_price"),
+                     z.alias("z_score"), (F.abs(z) >= threshold).alias("is_anomaly"))
+    return found.unionByName(cur.where(~ok).select("id", "category", "brand", "price"), allowMissingColumns=True)
 
 
 def stock_out_forecast(warehouse: DataFrame, horizon_days: int = 3, history_days: int = 7) -> DataFrame:

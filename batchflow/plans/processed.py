@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchflow.operators.quality import row_reasons, unexpected
-from batchflow.plans.catalog import catalog_checks
-from batchflow.functions.schemas import CLEAN_SCHEMA
+from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from batchflow.operators.quality import gate, row_reasons, unexpected
+from batchflow.plans.catalog import MAX_ROWS, catalog_checks, validate_days
+from batchflow.sinks.table import PartitionedTable
 
 ROW_CHECK_NAMES = {"not_null": "null_id", "unique": "duplicate_id", "between": "price_out_of_range",
                    "regex": "bad_category"}
@@ -28,6 +29,30 @@ def quarantine(processed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
+def release_held_back(processed: DataFrame, table: PartitionedTable, out_root: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Loads the dates that the gate holds back, without their bad rows.
+
+    Rows that fail a check go to ``<out_root>/quarantine`` with their reasons,
+    the others to ``<out_root>/clean``.  A date whose remaining rows pass all
+    checks replaces its warehouse rows; every other date stays as it was.
+    Returns, per held-back date, the rows set aside and remaining, and whether it was released.
+    """
+    spark = processed.sparkSession
+    _, failing = gate(validate_days(processed, max_rows), raise_on_failure=False)
+    rest, bad = quarantine(processed.where(F.col("dt").isin([f[0] for f in failing])))
+    bad.write.parquet(f"{out_root}/quarantine")
+    rest.select(*CLEAN_COLUMNS).write.parquet(f"{out_root}/clean")
+    rest = spark.read.parquet(f"{out_root}/clean")
+    passing, _ = gate(validate_days(rest, max_rows), raise_on_failure=False)
+    released = F.col("dt").isin([p[0] for p in passing])
+    if passing:
+        table.replace_dates(rest.where(released))
+    rows = rest.select("dt", F.lit(0).alias("bad")).unionByName(
+        spark.read.parquet(f"{out_root}/quarantine").select("dt", F.lit(1).alias("bad")))
+    return rows.groupBy("dt").agg(F.sum("bad").alias("set_aside"), F.sum(1 - F.col("bad")).alias("remaining")).withColumn(
+        "released", released)
+
+
 def unexpected_values(processed: DataFrame) -> DataFrame:
     """Per dt, failing check and distinct offending value: the rows carrying it."""
     checks = {c.kind: c for c in catalog_checks()}

@@ -47,7 +47,10 @@ def write_days(df: DataFrame, root: str, dates: Sequence[str] = (), fmt: str = "
     (data.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy("dt").format(fmt).save(root))
     if dates:
-        present = set(observed(obs, "dates", []))
+        present = observed(obs, "dates", None)
+        if present is None and not df.isEmpty():
+            raise RuntimeError(f"{root}: the dates written are unknown, so none is cleared")
+        present = set(present or [])
         empty = df.where(F.lit(False)).drop("dt")
         for d in dates:
             if d not in present:

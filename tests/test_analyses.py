@@ -201,9 +201,12 @@ def test_kmeans_and_anomalies_cover_products(wh):
     from batchflow.plans.models import kmeans_dimensions, price_anomalies
 
     km = kmeans_dimensions(wh).collect()
-    assert km and len({r["id"] for r in km}) == len(km) and all(r["distance"] >= 0 for r in km)
+    assert len({r["id"] for r in km}) == len(km) == wh.where("id IS NOT NULL").select("id").distinct().count()
+    whole = [all(r[c] is not None and r[c] == r[c] for c in ("width", "height", "depth", "weight")) for r in km]
+    assert any(whole) and all((r["distance"] is not None and r["distance"] >= 0) == ok for r, ok in zip(km, whole, strict=True))
     an = price_anomalies(wh).collect()
-    assert an and all(r["expected_price"] > 0 for r in an)
+    assert len(an) == len(km)
+    assert all((r["expected_price"] is not None and r["expected_price"] > 0) == (r["price"] is not None and r["price"] > 0) for r in an)
 
 
 def _kind(v):
