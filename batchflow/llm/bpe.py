@@ -27,6 +27,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Bytes under the rolling hash (a power of two), and its mask: one cut per 64 bytes on average.
 HASH_WINDOW = 8
 CUT_MASK = 63
+#: Text that is cut and encoded at a time; the working arrays take some 30 times as much.
+SLICE_BYTES = 4 << 20
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -57,10 +59,10 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.flatnonzero(~blank & (first | np.concatenate([[True], blank[:-1]])))
     ends = np.flatnonzero(~blank & np.concatenate([first[1:] | blank[1:], [True]]))
-    chunk = np.concatenate([[0], np.cumsum(cut_points(data))])
+    chunk = np.concatenate([np.zeros(1, np.int32), np.cumsum(cut_points(data), dtype=np.int32)])
     torn = chunk[starts] != chunk[ends]
     # A repaired word is a piece of its own; other words stay together while they share chunk and text.
-    text_of = np.cumsum(first)
+    text_of = np.cumsum(first, dtype=np.int32)
     fresh = np.ones(len(starts), bool)
     fresh[1:] = (torn[1:] | torn[:-1] | (chunk[starts[1:]] != chunk[starts[:-1]])
                  | (text_of[starts[1:]] != text_of[starts[:-1]]))
@@ -96,7 +98,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", decoded: bool =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 ids, begins = encode_chunked(encoder, part.column(text))
                 out = [part.column(c) for c in kept] + [pa.array(np.diff(begins)), ragged_bytes(ids, begins)]
                 if decoded:
