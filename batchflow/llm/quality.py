@@ -7,8 +7,13 @@ references*: for every language, the shares of character classes and of
 common words over all documents of that language.  The comparison is the
 Jensen-Shannon distance (base 2, so from 0 to 1) of the document's own
 shares; a document is kept if it is near enough to the reference of at least
-one language.  Texts under the minimum lengths are too short for stable
-shares and are not judged by them.
+one language, by both measures.  Texts under the minimum lengths are too short
+for stable shares and are not judged by them.
+
+The common words are those of a few languages.  A language that hardly uses
+them is compared by character classes alone, and only with its own documents
+and with those that no language with common words resembles: otherwise it
+would let through every text in the same letters.
 
 Everything runs on built-in functions.  The references are one row per
 language that holds at least ``MIN_SHARE`` of all characters, so at most
@@ -18,6 +23,7 @@ language that holds at least ``MIN_SHARE`` of all characters, so at most
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -152,13 +158,24 @@ def _js_part(p: Column, q: Column) -> Column:
     return part(p) + part(q)
 
 
-def judge(measured: DataFrame, references: list[dict]) -> DataFrame:
+def has_common_words(reference: dict) -> bool:
+    """Whether the reference's common words are so frequent that a text without any is too far from it."""
+    listed = min(sum(reference["words"].values()), 1.0)
+    rest = 1 - listed
+    js = listed + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0.0)
+    return math.sqrt(js / 2) > MAX_WORD_DISTANCE
+
+
+def judge(measured: DataFrame, references: list[dict], lang: str = "lang") -> DataFrame:
     """Replaces ``classes`` and ``common`` by ``class_distance``, ``word_distance`` and ``kept``.
 
-    A distance is that to the nearest language, NULL for texts too short to judge by it.
+    Both distances are those to one language, the nearest by the larger of the
+    two as parts of their limits.  They are NULL for texts too short to judge
+    by them, and the second also for languages without common words.
     """
-    schema = "array<struct<lang:string,classes:array<double>,words:map<string,double>,listed:double>>"
-    refs = F.from_json(F.lit(json.dumps([r | {"listed": sum(r["words"].values())} for r in references])), schema)
+    schema = "array<struct<lang:string,classes:array<double>,words:map<string,double>,listed:double,worded:boolean>>"
+    refs = F.from_json(F.lit(json.dumps([
+        r | {"listed": sum(r["words"].values()), "worded": has_common_words(r)} for r in references])), schema)
     d = measured.withColumn("_chars", F.aggregate("classes", F.lit(0.0), lambda a, x: a + x))
 
     def to_classes(ref: Column) -> Column:
@@ -178,13 +195,21 @@ def judge(measured: DataFrame, references: list[dict]) -> DataFrame:
         return F.transform(F.array(total), lambda a: a["js"] + ref["listed"] - a["q"] + _js_part(
             F.greatest(1 - a["p"], F.lit(0.0)), F.greatest(1 - ref["listed"], F.lit(0.0))))[0]
 
-    def nearest(distance) -> Column:
-        return F.sqrt(F.greatest(F.array_min(F.transform(refs, distance)), F.lit(0.0)) / 2)
-
-    d = d.withColumns({
-        "class_distance": F.when(F.col("_chars") >= MIN_CLASS_CHARS, nearest(to_classes)),
-        "word_distance": F.when(F.col("n_words") >= MIN_COMMON_WORDS, nearest(to_words)),
-    }).drop("classes", "common", "_chars")
+    def distance(js: Column) -> Column:
+        return F.sqrt(F.greatest(js, F.lit(0.0)) / 2)
+
+    d = d.withColumn("_all", F.transform(refs, lambda ref: F.struct(
+        F.when(F.col("_chars") >= MIN_CLASS_CHARS, distance(to_classes(ref))).alias("classes"),
+        F.when((F.col("n_words") >= MIN_COMMON_WORDS) & ref["worded"], distance(to_words(ref))).alias("words"),
+        ref["worded"].alias("worded"), ref["lang"].eqNullSafe(F.col(lang)).alias("own"))))
+    d = d.withColumn("_worded", F.exists("_all", lambda x: x["worded"] & F.coalesce(
+        x["classes"] <= MAX_CLASS_DISTANCE, F.lit(True))))
+    d = d.withColumn("_nearest", F.array_min(F.transform(
+        F.filter("_all", lambda x: x["worded"] | x["own"] | ~F.col("_worded")),
+        lambda x: F.struct(F.greatest(x["classes"] / MAX_CLASS_DISTANCE, x["words"] / MAX_WORD_DISTANCE).alias("far"),
+                           x["classes"].alias("classes"), x["words"].alias("words")))))
+    d = d.withColumns({"class_distance": F.col("_nearest.classes"), "word_distance": F.col("_nearest.words")}).drop(
+        "classes", "common", "_chars", "_all", "_worded", "_nearest")
     near = (F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE, F.lit(True))
             & F.coalesce(F.col("word_distance") <= MAX_WORD_DISTANCE, F.lit(True)))
     return d.withColumn("kept", ~F.col("base_failed") & near)
@@ -205,7 +230,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     path = run_dir(docs.sparkSession, "document_quality")
     measure(docs.withColumn("text_hash", F.xxhash64(text)), text).drop(text).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    return judge(measured, language_references(measured, lang))
+    return judge(measured, language_references(measured, lang), lang)
 
 
 def good_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:

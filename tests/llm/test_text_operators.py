@@ -41,6 +41,29 @@ def test_quality_counts(docs, no_docs):
     assert quality.judge_quality(no_docs).count() == 0
 
 
+def prose(rng, words: str, common: str = "", n: int = 150) -> str:
+    """Made-up text: words at random, four in ten of them common ones if there are any."""
+    return " ".join(str(rng.choice((common if common and rng.random() < 0.4 else words).split())) for _ in range(n))
+
+
+# Made up for the test: words of several languages, to be strung together at random.
+ENGLISH = "house river morning garden winter people market window story water letter kitchen summer bridge doctor paper"
+POLISH = "rzeka ogrodowa zimowy rynek okno historia woda kuchnia lato lekarz papier ulica miasto drzewo szkola praca"
+RUSSIAN = "река сад зима рынок окно история вода кухня лето врач бумага улица город дерево школа работа"
+
+
+def test_word_rule_holds_beside_languages_without_common_words(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, prose(rng, ENGLISH, common="the of and to in is that for it with"), "en") for i in range(60)]
+    rows += [(100 + i, prose(rng, ENGLISH), "en") for i in range(3)]  # no common words at all
+    rows += [(200 + i, prose(rng, words), lang) for words, lang in ((POLISH, "pl"), (RUSSIAN, "ru")) for i in range(40)]
+    rows = [(i + 1000 * (lang == "ru"), text, lang) for i, text, lang in rows]
+    got = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == {100, 101, 102}
+    assert {i for i, r in got.items() if r["word_distance"] is None} == {i for i in got if i >= 200}
+
+
 def test_near_duplicates(docs, no_docs):
     got = Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in neardup.link_documents(docs).collect())
     assert got == Counter([(1, 396, 1), (2, 396, 1), (3, 396, 1), (4, 5, 4), (5, 0, 5), (6, 0, 6), (7, 0, 7), (8, 1, 8),
