@@ -15,9 +15,13 @@ them is compared by character classes alone, and only with its own documents
 and with those that no language with common words resembles: otherwise it
 would let through every text in the same letters.
 
-Everything runs on built-in functions.  The references are one row per
-language that holds at least ``MIN_SHARE`` of all characters, so at most
-``1 / MIN_SHARE`` rows of fixed width reach the driver.
+A language with less than ``MIN_REFERENCE_CHARS`` characters of text gives no
+stable shares and so no reference, however large the corpus.  Its documents
+pass on the plain rules alone, and so do unlabelled ones that consist mostly
+of letters other than a-z and resemble no reference.
+
+Everything runs on built-in functions.  The references reach the driver: one
+row of bounded width per language with enough text.
 """
 
 from __future__ import annotations
@@ -37,8 +41,8 @@ MAX_REPEAT_PCT = 20
 WINDOW = 5
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: A language needs this share of all characters to become a reference.
-MIN_SHARE = 0.001
+#: A language needs so many characters of text to become a reference.
+MIN_REFERENCE_CHARS = 20_000
 #: Minimum lengths for the comparison of character classes and of common words.
 MIN_CLASS_CHARS = 100
 MIN_COMMON_WORDS = 80
@@ -134,21 +138,21 @@ def measure(docs: DataFrame, text: str = "text", common_words: Sequence[str] = C
 
 
 def language_references(measured: DataFrame, lang: str = "lang") -> list[dict]:
-    """One dict per language: ``lang``, ``classes`` (shares) and ``words`` (share of each common word).
+    """One dict per language with enough text: ``lang``, ``classes`` (shares) and ``words`` (share of each common word).
 
     ``measured`` is a result of ``measure``; every document with a language counts.
     """
     known = measured.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), "classes", "common", "n_words")
     sums = known.groupBy("lang").agg(
         F.array(*[F.sum(F.col("classes")[i]) for i in range(N_CLASSES)]).alias("classes"),
-        F.sum("n_words").alias("n_words"))
+        F.sum("n_words").alias("n_words")).where(
+        F.aggregate("classes", F.lit(0.0), lambda a, x: a + x) >= MIN_REFERENCE_CHARS)
     counts = known.select("lang", F.explode("common").alias("c")).groupBy("lang", F.col("c.w").alias("w")).agg(
         F.sum("c.n").alias("n")).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("w", "n"))).alias("n"))
     rows = sums.join(counts, "lang", "left").collect()
-    total = sum(sum(r["classes"]) for r in rows)
     return [{"lang": r["lang"], "classes": [c / sum(r["classes"]) for c in r["classes"]],
              "words": {w: n / r["n_words"] for w, n in sorted((r["n"] or {}).items())}}
-            for r in sorted(rows, key=lambda r: r["lang"]) if sum(r["classes"]) > MIN_SHARE * total]
+            for r in sorted(rows, key=lambda r: r["lang"])]
 
 
 def _js_part(p: Column, q: Column) -> Column:
@@ -171,7 +175,8 @@ def judge(measured: DataFrame, references: list[dict], lang: str = "lang") -> Da
 
     Both distances are those to one language, the nearest by the larger of the
     two as parts of their limits.  They are NULL for texts too short to judge
-    by them, and the second also for languages without common words.
+    by them and for texts whose language has no reference, and the second also
+    for languages without common words.
     """
     schema = "array<struct<lang:string,classes:array<double>,words:map<string,double>,listed:double,worded:boolean>>"
     refs = F.from_json(F.lit(json.dumps([
@@ -208,6 +213,11 @@ def judge(measured: DataFrame, references: list[dict], lang: str = "lang") -> Da
         F.filter("_all", lambda x: x["worded"] | x["own"] | ~F.col("_worded")),
         lambda x: F.struct(F.greatest(x["classes"] / MAX_CLASS_DISTANCE, x["words"] / MAX_WORD_DISTANCE).alias("far"),
                            x["classes"].alias("classes"), x["words"].alias("words")))))
+    other_letters = F.col("classes")[2] + F.col("classes")[4]
+    unlearned = F.when(F.col(lang).isNotNull(), ~F.exists("_all", lambda x: x["own"])).otherwise(
+        (2 * other_letters > F.col("_chars") - F.col("classes")[1])
+        & F.coalesce(F.col("_nearest.classes") > MAX_CLASS_DISTANCE, F.lit(False)))
+    d = d.withColumn("_nearest", F.when(~unlearned, F.col("_nearest")))
     d = d.withColumns({"class_distance": F.col("_nearest.classes"), "word_distance": F.col("_nearest.words")}).drop(
         "classes", "common", "_chars", "_all", "_worded", "_nearest")
     near = (F.coalesce(F.col("class_distance") <= MAX_CLASS_DISTANCE, F.lit(True))

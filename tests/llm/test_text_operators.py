@@ -54,7 +54,7 @@ RUSSIAN = "река сад зима рынок окно история вода
 
 def test_word_rule_holds_beside_languages_without_common_words(spark):
     rng = np.random.default_rng(3)
-    rows = [(i, prose(rng, ENGLISH, common="the of and to in is that for it with"), "en") for i in range(60)]
+    rows = [(i, prose(rng, ENGLISH, "the of and to in is that for it with"), "en") for i in range(60)]
     rows += [(100 + i, prose(rng, ENGLISH), "en") for i in range(3)]  # no common words at all
     rows += [(200 + i, prose(rng, words), lang) for words, lang in ((POLISH, "pl"), (RUSSIAN, "ru")) for i in range(40)]
     rows = [(i + 1000 * (lang == "ru"), text, lang) for i, text, lang in rows]
@@ -64,6 +64,16 @@ def test_word_rule_holds_beside_languages_without_common_words(spark):
     assert {i for i, r in got.items() if r["word_distance"] is None} == {i for i in got if i >= 200}
 
 
+def test_documents_of_rare_languages_stay(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, prose(rng, ENGLISH, "the of and to in is that for it with", 4000), "en") for i in range(50)]
+    rows += [(100 + i, prose(rng, RUSSIAN, n=60), "ru" if i else None) for i in range(3)]
+    rows += [(200 + i, prose(rng, "#1$ 22%% |<>| 7*7 &&9 0$0 ##4 5|5"), "en" if i else None) for i in range(2)]  # junk
+    got = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == {200, 201}
+
+
 def test_near_duplicates(docs, no_docs):
     got = Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in neardup.link_documents(docs).collect())
     assert got == Counter([(1, 396, 1), (2, 396, 1), (3, 396, 1), (4, 5, 4), (5, 0, 5), (6, 0, 6), (7, 0, 7), (8, 1, 8),
