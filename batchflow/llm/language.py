@@ -129,13 +129,16 @@ def parsers(samples: tuple[tuple[str, bytes], ...]) -> list[tuple[str, Parser]]:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[tuple[str, bytes], ...]:
     """The sampled text of every language in ``labelled``; rows without text or language don't count."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    rows = labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).where(
-        "lang IS NOT NULL AND text IS NOT NULL").withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_DOCS)
-    texts: dict[str, dict[str, None]] = {}
-    for r in rows.orderBy("lang", "_rank").collect():
-        texts.setdefault(r["lang"], {})[r["text"]] = None  # copies teach nothing new
-    joined = {k: " ".join(normalized(pa.array(list(v), pa.string())).to_pylist()).encode()[:SAMPLE_BYTES] for k, v in texts.items()}
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    known = labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).where(
+        "lang IS NOT NULL AND text IS NOT NULL").withColumn("_hash", F.xxhash64("text"))
+    # Copies teach nothing new, so they take no places.  Only hashes are shuffled to find the places.
+    places = known.select("lang", "_hash").distinct().withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_DOCS)
+    rows = known.join(F.broadcast(places), ["lang", "_hash"]).select("lang", "_rank", "text").distinct()
+    texts: dict[str, list[str]] = {}
+    for r in rows.orderBy("lang", "_rank", "text").collect():
+        texts.setdefault(r["lang"], []).append(r["text"])
+    joined = {k: " ".join(normalized(pa.array(v, pa.string())).to_pylist()).encode()[:SAMPLE_BYTES] for k, v in texts.items()}
     return tuple((k, v) for k, v in sorted(joined.items()) if v.strip())
 
 

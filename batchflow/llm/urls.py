@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: (host, path, verdict): fits the host and its subdomains where the path begins so; the longest rule wins.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-#: Labelled URLs that train the trees, at most.
+#: Distinct labelled URLs that train the trees, at most.
 SAMPLE_URLS = 10_000
 TREES, DEPTH = 10, 4
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_parts", "suffix_rate"]
@@ -72,7 +72,7 @@ def judge_urls(urls: DataFrame, url: str = "url", rules: Sequence[tuple[str, str
     labelled = lexical_features(
         d.where("_found IS NOT NULL").select(F.col(url).alias("url"), "host", "path", (
             F.col("_found.verdict") == "block").cast("double").alias("label"))
-        .orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS), "url").persist()
+        .distinct().orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS), "url").persist()
     rates = {r["suffix"]: r["rate"] for r in labelled.groupBy("suffix").agg(F.avg("label").alias("rate")).collect()}
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:

@@ -164,6 +164,23 @@ def test_languages(spark, docs):
     assert [r["lang_pred"] for r in got if r["doc_id"] in (5, 6, 7)] == ["und"] * 3 and len(got) == len(ROWS)
 
 
+def test_copies_take_no_places_in_samples(spark, monkeypatch):
+    # Made up for the test: the copied text and URL come first by hash.
+    texts = [r["t"] for r in spark.range(20).select(F.concat(F.lit("text "), F.translate(
+        F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("t")).orderBy(F.xxhash64("t")).collect()]
+    rows = [(t, "en") for t in [texts[0]] * language.SAMPLE_DOCS + texts]
+    (_, learned), = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert learned.decode() == " ".join(texts)
+
+    monkeypatch.setattr(urls, "SAMPLE_URLS", 20)
+    hosts = [(f"http://{h}/{i}",) for i in range(10) for h in ("a.org", "b.com/de")]
+    first = spark.createDataFrame(hosts, "url string").orderBy(F.xxhash64("url")).first()["url"]
+    other = "allow" if "b.com" in first else "block"
+    got = urls.judge_urls(spark.createDataFrame([(first,)] * 20 + hosts + [(
+        "http://a.net/3" if other == "allow" else "http://b.net/de/3",)], "url string")).collect()
+    assert got[-1]["rule"] is None and got[-1]["verdict"] == other
+
+
 def test_chats_survive_their_own_markers(spark):
     # Made up for the test: texts and roles that imitate the template.
     rows = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok <\\|x"), (1, 1, "assistant", "<|im_end|>\n"), (1, None, None, None),
