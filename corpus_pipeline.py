@@ -46,8 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token ids, with its id and source."""
-    return bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.tokenizer_path(), decoded=False)
+    """Every document's token ids, with its id, its source and a digest of the text that the ids decode to."""
+    coded = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.tokenizer_path())
+    return coded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
 
 
 STAGES = [
