@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,8 @@ from batchflow.sinks.jsonl import write_jsonl_days
 from batchflow.sources.jsonl import read_jsonl
 from batchflow.workspace import run_dir
 
+logger = logging.getLogger(__name__)
+
 
 def api_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: attempts, retries, errors, empty pages, products and whether it can succeed."""
@@ -39,13 +43,10 @@ def ingest_api_to_raw_zone(spark, tables_dir, raw_root: str | None = None):
     """
     records = api.ingest_records(tables.api_attempts(spark, tables_dir))
     root = raw_root or run_dir(spark, "raw_zone")
-    dates = [r["dt"] for r in records.select("dt").distinct().collect()]
-    if not dates:
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField("dt", T.StringType()), T.StructField("seq", T.LongType())] + RAW_SCHEMA.fields))
-    write_jsonl_days(records, root)
-    schema = T.StructType([T.StructField("seq", T.LongType())] + RAW_SCHEMA.fields)
-    return read_jsonl(spark, root, sorted(dates), schema=schema).select("dt", "seq", *RAW_FIELDS)
+    landed = write_jsonl_days(records, root)
+    logger.info("records landed per run date: %s", landed)
+    schema = T.StructType([T.StructField("seq", T.StringType()), *RAW_SCHEMA.fields])
+    return read_jsonl(spark, root, sorted(landed), schema=schema).select("dt", F.col("seq").cast("bigint"), *RAW_FIELDS)
 
 
 def api_catalog_coverage(spark, tables_dir):

@@ -1,7 +1,8 @@
 """Deduplication by key, keeping the first row in a given order.
 
 At scale one key can hold a large share of all rows (a promoted product on
-every page).  Both operators reduce each key map-side before the shuffle:
+every page).  ``attach_group_agg`` and what builds on it spread such keys over
+all tasks.  The other operators reduce each key map-side before the shuffle:
 ``dedupe_by_key`` through a per-partition group limit (Catalyst inserts a
 partial ``WindowGroupLimit`` for ``row_number() = 1``), ``first_per_key``
 through partial aggregation, so the hot key ships one row per map task.
@@ -15,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Groups that are broadcast instead of joined by shuffle: the largest ones.
+HEAVY_KEYS = 1000
+
+
 def _order(order_by: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -41,41 +46,42 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence, value:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def mark_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, row_key: str,
-               flag: str = "is_first", salts: int = 16) -> DataFrame:
-    """Flags each row that is the first of its key group, without skewed tasks.
+def attach_group_agg(df: DataFrame, keys: Sequence[str], agg: Column, alias: str, spread_by: str) -> DataFrame:
+    """Adds ``alias`` = ``agg`` over each key group to every row, without skewed tasks.
 
-    The per-key winners (one row per key, from a partial aggregation) are
-    joined back to every row.  A hot key would send all of its rows to one
-    join task, so rows carry a salt derived from ``row_key`` and each winner
-    is replicated once per salt: the hot key is spread over ``salts`` tasks.
-    """
-    winners = first_per_key(df, keys, order_by, row_key, value_alias="_first_key", count_alias=None)
-    winners = winners.select(*[F.col(k).alias("_w_" + k) for k in keys], "_first_key").withColumn(
-        "_w_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    rows = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(row_key)), F.lit(salts)))
-    cond = [F.col(k).eqNullSafe(F.col("_w_" + k)) for k in keys] + [F.col("_salt") == F.col("_w_salt")]
-    joined = rows.join(winners, cond, "left")
-    out = joined.withColumn(flag, F.coalesce(F.col("_first_key") == F.col(row_key), F.lit(False)))
-    return out.drop("_salt", "_w_salt", "_first_key", *["_w_" + k for k in keys])
-
-
-def attach_group_min(df: DataFrame, keys: Sequence[str], value: str, alias: str, salts: int = 16) -> DataFrame:
-    """Adds ``alias`` = min(``value``) over each key group, without a skewed task.
-
-    The minimum comes from a partial aggregation; joining it back uses the
-    same salting as ``mark_first``, so a group holding most rows is spread
-    over ``salts`` join tasks.
+    The groups come from a partial aggregation, one row per key.  Joining them
+    back would send all rows of a hot key to one task.  So the ``HEAVY_KEYS``
+    largest groups, whatever their size, are broadcast; their rows have their
+    result then, and the join only passes them through, dealt by the hash of
+    ``spread_by`` to all tasks.  A group outside of these has less than one in
+    ``HEAVY_KEYS`` of all rows.
     """
-    return attach_group_agg(df, keys, F.min(value), alias, value, salts)
-
-
-def attach_group_agg(df: DataFrame, keys: Sequence[str], agg: Column, alias: str, salt_by: str,
-                     salts: int = 16) -> DataFrame:
-    """Adds ``alias`` = ``agg`` over each key group; rows are salted by ``salt_by`` for the join back."""
-    mins = df.groupBy(*keys).agg(agg.alias(alias))
-    mins = mins.select(*[F.col(k).alias("_w_" + k) for k in keys], alias).withColumn(
-        "_w_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    rows = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
-    cond = [F.col(k).eqNullSafe(F.col("_w_" + k)) for k in keys] + [F.col("_salt") == F.col("_w_salt")]
-    return rows.join(mins, cond, "left").drop("_salt", "_w_salt", *["_w_" + k for k in keys])
+    groups = df.groupBy(*keys).agg(agg.alias("_value"), F.count(F.lit(1)).alias("_rows"))
+    groups = groups.select(*[F.col(k).alias("_w_" + k) for k in keys], "_value", "_rows")
+    heavy = groups.orderBy(F.desc("_rows")).limit(HEAVY_KEYS).select(
+        *[F.col("_w_" + k).alias("_h_" + k) for k in keys], F.struct("_value").alias("_heavy"))
+
+    def same(prefix: str) -> list[Column]:
+        return [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys]
+
+    rows = df.join(F.broadcast(heavy), same("_h_"), "left").drop(*["_h_" + k for k in keys])
+    # Groups stand at 0; rows that have their result go anywhere else and meet none.
+    rows = rows.withColumn("_deal", F.when(F.col("_heavy").isNull(), 0).otherwise(
+        1 + F.pmod(F.xxhash64(spread_by), F.lit(1 << 30))).cast("bigint"))
+    # (Always 0, but no literal: Spark would drop that from the join's keys.)
+    groups = groups.withColumn("_w_deal", F.when(F.col("_rows") < 0, 1).otherwise(0).cast("bigint")).drop("_rows")
+    joined = rows.join(groups, [*same("_w_"), F.col("_deal") == F.col("_w_deal")], "left")
+    found = F.when(F.col("_heavy").isNull(), F.col("_value")).otherwise(F.col("_heavy._value"))
+    return joined.withColumn(alias, found).drop("_heavy", "_deal", "_value", "_w_deal", *["_w_" + k for k in keys])
+
+
+def mark_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, row_key: str, flag: str = "is_first") -> DataFrame:
+    """Flags each row that is the first of its key group in ``order_by``; ``row_key`` identifies a row."""
+    first = F.min_by(F.col(row_key), F.struct(*_order(order_by)))
+    found = attach_group_agg(df, keys, first, "_first_key", row_key)
+    return found.withColumn(flag, F.coalesce(F.col("_first_key") == F.col(row_key), F.lit(False))).drop("_first_key")
+
+
+def attach_group_min(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
+    """Adds ``alias`` = min(``value``) over each key group."""
+    return attach_group_agg(df, keys, F.min(value), alias, value)

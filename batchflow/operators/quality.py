@@ -167,8 +167,7 @@ def row_reasons(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (),
     """Adds the ascending names of the row-level checks each row fails.
 
     ``unique`` counts each value's rows per group with a partial aggregation
-    and joins the count back salted by a row hash, so a value repeated on a
-    large share of rows never lands in one task.
+    and joins the count back without sending a value's rows to one task.
     """
     from batchflow.operators.dedupe import attach_group_agg
 
@@ -194,9 +193,9 @@ class QualityGateError(AssertionError):
         super().__init__(f"quality checks failed for {sorted(set(failed))}")
 
 
-def gate(report: DataFrame, by: Sequence[str] = ("dt",), raise_on_failure: bool = True,
+def gate(report: DataFrame | list, by: Sequence[str] = ("dt",), raise_on_failure: bool = True,
          expected: Sequence[tuple] = ()) -> tuple[list, list]:
-    """Collects the (small) report; returns (passing groups, failing groups).
+    """Collects the (small) report, unless it is collected already; returns (passing groups, failing groups).
 
     An ``expected`` group that the report lacks had no rows at all, and fails.
 
@@ -204,7 +203,7 @@ def gate(report: DataFrame, by: Sequence[str] = ("dt",), raise_on_failure: bool
     all failing groups and carries the whole report.
     """
     by = list(by)
-    rows = report.collect()
+    rows = report if isinstance(report, list) else report.collect()
     outcome: dict[tuple, bool] = {}
     reported = {tuple(r[c] for c in by) for r in rows}
     outcome.update({tuple(k): False for k in expected if tuple(k) not in reported})

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchflow.functions.casts import to_bigint, to_double, to_iso_date
+from batchflow.functions.json import numbers_as_text
 
 
 def unnest_pages(pages: DataFrame, body_col: str, field: str, item_schema: T.StructType,
-                 keep: Sequence[str] = (), pos_col: str = "pos") -> DataFrame:
+                 keep: Sequence[str] = (), pos_col: str = "pos", exact: bool = False) -> DataFrame:
     """One row per element of the ``field`` array of each JSON page body.
 
     A page without the key, or with a null or empty array, gives no rows;
     repeats are kept, and ``pos_col`` is the element's 0-based index.  Elements
     are parsed one by one: one that is not an object gives a row of NULLs.
+    Numbers read as text take Spark's canonical form, or stay as written if ``exact``.
     """
     page_schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
-    texts = pages.select(*keep, F.from_json(body_col, page_schema)[field].alias("_items")).select(
+    texts = pages.select(*keep, F.from_json(numbers_as_text(F.col(body_col)) if exact else F.col(body_col), page_schema)[field].alias("_items")).select(
         *keep, F.posexplode("_items").alias(pos_col, "_text"))
     return texts.select(*keep, pos_col, F.from_json("_text", item_schema).alias("_item")).select(
         *keep, pos_col, *[F.col("_item")[f.name].alias(f.name) for f in item_schema.fields])

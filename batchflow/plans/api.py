@@ -8,14 +8,19 @@ that is a JSON object.  A run succeeds only when all of its pages are good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchflow.functions.casts import to_bigint
 from batchflow.functions.json import is_json_object
-from batchflow.functions.schemas import API_PRODUCT_SCHEMA, RAW_FIELDS
+from batchflow.functions.schemas import API_PRODUCT_SCHEMA, RAW_SCHEMA
 from batchflow.operators.dedupe import dedupe_by_key
-from batchflow.operators.transforms import stamp, unnest_pages
+from batchflow.operators.transforms import project_fields, stamp, unnest_pages
+from batchflow.sources.api import read_pages
 
 PAGE_KEYS = ["run_date", "page_offset"]
 
@@ -29,15 +34,25 @@ def is_2xx(status) -> F.Column:
     return status.between(200, 299)
 
 
+def page_verdicts(attempts: DataFrame) -> DataFrame:
+    """Of every page's latest attempt: its keys, ``response_id``, ``good`` and the number of its products.
+
+    Bodies are judged as they are read; only these few columns are compared.
+    """
+    judged = attempts.select(
+        *PAGE_KEYS, "fetched_at", "response_id", _item_count("body").alias("products"),
+        (is_2xx("http_status") & F.coalesce(is_json_object("body"), F.lit(False))).alias("good"))
+    return dedupe_by_key(judged, PAGE_KEYS, [F.col("fetched_at").desc(), F.col("response_id").desc()])
+
+
 def latest_attempts(attempts: DataFrame) -> DataFrame:
     """One row per page: its latest attempt, with a ``good`` flag."""
-    latest = dedupe_by_key(attempts, PAGE_KEYS, [F.col("fetched_at").desc(), F.col("response_id").desc()])
-    return latest.withColumn("good", is_2xx("http_status") & F.coalesce(is_json_object("body"), F.lit(False)))
+    return attempts.join(page_verdicts(attempts).select("response_id", "good"), "response_id").select(*attempts.columns, "good")
 
 
 def run_outcomes(attempts: DataFrame) -> DataFrame:
     """``run_date, run_ok``: a run succeeds when every page's latest attempt is good."""
-    return latest_attempts(attempts).groupBy("run_date").agg(F.bool_and("good").alias("run_ok"))
+    return page_verdicts(attempts).groupBy("run_date").agg(F.bool_and("good").alias("run_ok"))
 
 
 def _item_count(body) -> F.Column:
@@ -48,27 +63,46 @@ def _item_count(body) -> F.Column:
 def unnest_good_pages(attempts: DataFrame) -> DataFrame:
     """One row per product of every good page: ``run_date, page_offset, pos`` and the 12 fields as text."""
     pages = latest_attempts(attempts).where("good")
-    return unnest_pages(pages, "body", "products", API_PRODUCT_SCHEMA, keep=PAGE_KEYS)
+    return unnest_pages(pages, "body", "products", API_PRODUCT_SCHEMA, keep=PAGE_KEYS, exact=True)
 
 
-def ingest_records(attempts: DataFrame, source: str = "catalog-api") -> DataFrame:
+def ingest_records(attempts: DataFrame, source: str = "catalog-api", extra: Sequence[str] = ()) -> DataFrame:
     """Raw-zone records of every successful run, stamped with the run date.
 
     ``seq`` is the 0-based position in (page_offset, array position) order
     within the run.  It is computed without ordering a whole run in one
     task: each page's start is the running sum of earlier pages' sizes (one
-    row per page), joined back to the page's items.
+    row per page), joined to the page's body.  ``extra`` names product fields
+    to keep as text beside the usual ones.
+    """
+    run = Window.partitionBy("run_date")
+    before = run.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    pages = page_verdicts(attempts).withColumns({
+        "_run_ok": F.bool_and("good").over(run),
+        "_start": F.coalesce(F.sum("products").over(before), F.lit(0))}).where("_run_ok").select("response_id", "_start")
+    more = [T.StructField(c, T.StringType()) for c in extra]
+    items = unnest_pages(attempts.join(pages, "response_id"), "body", "products",
+                         T.StructType(API_PRODUCT_SCHEMA.fields + more), keep=["run_date", "_start"], exact=True)
+    records = stamp(items, dt=F.col("run_date"), seq=F.col("_start") + F.col("pos"), created_at=F.col("run_date"), source=source)
+    return project_fields(records, T.StructType([
+        T.StructField("dt", T.StringType()), T.StructField("seq", T.LongType()), *RAW_SCHEMA.fields, *more]))
+
+
+def fetch_run(spark: SparkSession, url_template: str, ds: str, path: str, offsets: Sequence[int] | None = None,
+              total: int | None = None, page_size: int = 100, timeout: float = 30) -> DataFrame:
+    """Requests the pages of one run, each once, and keeps them under ``path`` as attempts.
+
+    ``url_template`` may hold ``{run_date}`` beside ``{limit}`` and ``{skip}``.
+    Raises ``IngestError`` if a request fails; ``path`` then holds nothing to read.
     """
-    ok_runs = run_outcomes(attempts).where("run_ok").select("run_date")
-    pages = latest_attempts(attempts).join(ok_runs, "run_date", "left_semi")
-    sizes = pages.select(*PAGE_KEYS, _item_count("body").alias("_n"))
-    w = Window.partitionBy("run_date").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    items = unnest_pages(pages, "body", "products", API_PRODUCT_SCHEMA, keep=PAGE_KEYS)
-    items = items.join(starts, PAGE_KEYS)
-    rec = items.withColumn("seq", (F.col("_start") + F.col("pos")).cast("bigint"))
-    rec = stamp(rec, dt=F.col("run_date"), created_at=F.col("run_date"), source=source)
-    return rec.select("dt", "seq", *RAW_FIELDS)
+    url = url_template.replace("{run_date}", ds)
+    try:
+        read_pages(spark, url, page_size, total, offsets, timeout).write.parquet(path)
+    except PySparkException as error:  # a failed request fails the job
+        raise IngestError(f"run {ds}: a page could not be fetched") from error
+    return spark.read.parquet(path).select(
+        F.lit(ds).alias("run_date"), "page_offset", F.lit(200).alias("http_status"), F.lit(0).alias("fetched_at"),
+        F.col("page_offset").alias("response_id"), "body")
 
 
 def fetch_health(attempts: DataFrame) -> DataFrame:
@@ -80,7 +114,7 @@ def fetch_health(attempts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(~is_2xx("http_status")).alias("failed_attempts"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
-    latest = latest_attempts(attempts).withColumn("_n", F.when(F.col("good"), _item_count("body")))
+    latest = page_verdicts(attempts).withColumn("_n", F.when(F.col("good"), F.col("products")))
     pages = latest.groupBy("run_date").agg(
         F.count_if(~F.col("good")).alias("bad_pages"),
         F.count_if(F.col("good") & (F.col("_n") == 0)).alias("empty_pages"),

@@ -5,6 +5,7 @@ clean     raw lines -> records -> flatten -> casts -> date -> defaults
 store     every cleaned date replaces its processed-zone folder
 validate  five checks per date, as one aggregation plus one for uniqueness
 load      dates that pass every check go to the warehouse table
+restate   dates that received late lines go through all of this again
 
 Three orderings are part of the semantics: casts come before deduplication
 (``1`` and ``"1"`` are one key), deduplication before the filter (an invalid
@@ -15,11 +16,13 @@ stays in the processed zone; only its load is held back).
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchflow.functions.json import raw_records
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, DIMENSION_FIELDS
@@ -55,6 +58,12 @@ def type_records(records: DataFrame) -> DataFrame:
     return fill_defaults(df, DEFAULTS)
 
 
+def days_late() -> Column:
+    """Days from a raw line's date to the UTC day on which it landed, whatever the session's time zone."""
+    landed = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
+    return F.datediff(landed, F.to_date("dt"))
+
+
 def keep_valid(df: DataFrame) -> DataFrame:
     """Drops NULL or negative price or stock; a NaN price passes (NaN >= 0 in Spark)."""
     return filter_rows(df, (F.col("price") >= 0) & (F.col("stock") >= 0))
@@ -186,12 +195,10 @@ def backfill(spark: SparkSession, lines: DataFrame, processed_root: str, table:
 DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
-def resolve_run_date(ds: str | None, available: Sequence[str]) -> str:
-    """The run date, resolved once: the given one, else the latest available."""
+def resolve_run_date(ds: str | None = None, available: Sequence[str] = ()) -> str:
+    """The run date, resolved once: the given one, else the latest available, else today in UTC."""
     if ds is None:
-        if not available:
-            raise ValueError("no run date available")
-        ds = max(available)
+        ds = max(available, default=datetime.now(UTC).date().isoformat())
     if not DATE_RE.match(ds):
         raise ValueError(f"run date must be YYYY-MM-DD, got {ds!r}")
     date.fromisoformat(ds)  # refuses days that no calendar has
@@ -199,7 +206,7 @@ def resolve_run_date(ds: str | None, available: Sequence[str]) -> str:
 
 
 def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str, processed_root: str,
-              table: PartitionedTable, max_rows: int = MAX_ROWS) -> dict:
+              table: PartitionedTable | None, max_rows: int = MAX_ROWS) -> dict:
     """Ingest, land, clean, store, check and load one run date.
 
     ``attempts`` are the API page fetches of the run (``run_date``,
@@ -207,29 +214,91 @@ def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str,
     ``body``).  Raises ``IngestError`` when a page failed (nothing is landed)
     and ``QualityGateError`` when a check fails (the processed date is stored,
     the warehouse is unchanged).  A rerun gives the same table.
+
+    Returns the date, the records landed, the check report and the rows
+    loaded; without a table the load is skipped.
     """
-    from batchflow.plans.api import ingest_records, run_outcomes, IngestError
     from batchflow.functions.schemas import RAW_SCHEMA
+    from batchflow.plans.api import IngestError, ingest_records, run_outcomes
     from batchflow.sinks.jsonl import write_jsonl
     from batchflow.sources.jsonl import read_jsonl
-    from pyspark.sql import types as T
 
     run = attempts.where(F.col("run_date") == ds)
     outcome = {r["run_date"]: r["run_ok"] for r in run_outcomes(run).collect()}
     if not outcome.get(ds, False):
         raise IngestError(f"run {ds} has a failed page or does not exist")
-    records = ingest_records(run)
-    landed = write_jsonl(records.drop("dt"), raw_root, ds)
-    schema = T.StructType([T.StructField("seq", T.LongType())] + RAW_SCHEMA.fields)
-    raw = read_jsonl(spark, raw_root, ds, schema=schema)
-    clean = clean_records(raw, ["seq"])
-    write_day(clean, processed_root, ds)
+    landed = write_jsonl(ingest_records(run).drop("dt"), raw_root, ds)
+    raw = read_jsonl(spark, raw_root, ds, schema=T.StructType([T.StructField("seq", T.StringType()), *RAW_SCHEMA.fields]))
+    write_day(clean_records(raw, [F.col("seq").cast("bigint")]), processed_root, ds)
     processed = read_zone(spark, processed_root, dates=[ds])
-    report = validate_days(processed, max_rows)
+    report = validate_days(processed, max_rows).collect()
     gate(report, raise_on_failure=True, expected=[(ds,)])
+    loaded = None
+    if table is not None:
+        table.ensure(CLEAN_SCHEMA)
+        loaded = table.replace_dates(processed)
+    return {"ds": ds, "landed": landed, "checks": report, "loaded": loaded,
+            "status": "skipped" if table is None else "loaded"}
+
+
+def run_from_api(spark: SparkSession, url_template: str, root: str, table: PartitionedTable,
+                 settings: Mapping[str, str] | None, ds: str | None = None, offsets: Sequence[int] | None = None,
+                 total: int | None = None, page_size: int = 100, timeout: float = 30, max_rows: int = MAX_ROWS) -> dict:
+    """The scheduled job: requests the API's pages for one date, by default today in UTC, and runs ``run_daily`` on them.
+
+    Each page is requested once and kept under ``<root>/pages``; the raw and
+    the processed zone lie beside it.  The load is skipped unless every
+    connection setting is present.  Fails as ``run_daily`` does, and with
+    ``IngestError`` when a request fails; the date's warehouse rows then stay.
+    """
+    from batchflow.plans.api import fetch_run
+
+    ds = resolve_run_date(ds)
+    pages = fetch_run(spark, url_template, ds, f"{root}/pages/dt={ds}/{uuid.uuid4().hex}", offsets, total, page_size, timeout)
+    return run_daily(spark, pages, ds, f"{root}/raw", f"{root}/processed", table if is_configured(settings) else None, max_rows)
+
+
+# -- late files -----------------------------------------------------------------------
+
+def day_outcomes(spark: SparkSession, processed_root: str, dates: Sequence[str], max_rows: int = MAX_ROWS) -> dict:
+    """Per date of the processed zone that has rows: their number, and whether all checks pass."""
+    from batchflow.workspace import path_exists
+
+    if not path_exists(spark, processed_root):
+        return {}
+    report = validate_days(read_zone(spark, processed_root, dates=dates), max_rows).collect()
+    passing = {p[0] for p in gate(report, raise_on_failure=False)[0]}
+    return {r["dt"]: (r["element_count"], r["dt"] in passing) for r in report}
+
+
+def restate_late_days(spark: SparkSession, lines: DataFrame, processed_root: str, table: PartitionedTable,
+                      max_rows: int = MAX_ROWS) -> DataFrame:
+    """Cleans, stores and checks again every raw date that received lines after its day was over.
+
+    Only these dates are read in full and rewritten.  Those that pass replace
+    their warehouse rows; a date that fails keeps the rows it had.  Returns one
+    row per late date: its late lines, the clean rows and the verdict before
+    and after, and the rows that the warehouse now holds.
+    """
+    late = {r["dt"]: r["n"] for r in lines.where(days_late() > 0).groupBy("dt").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dates = sorted(late)
+    schema = ("dt string, late_lines bigint, rows_on_time bigint, rows_final bigint, passed_on_time boolean, "
+              "passed_final boolean, warehouse_rows bigint")
+    if not dates:
+        return spark.createDataFrame([], schema)
+    before = day_outcomes(spark, processed_root, dates, max_rows)
+    store_processed(clean_lines(lines.where(F.col("dt").isin(dates))), processed_root, dates)
+    after = day_outcomes(spark, processed_root, dates, max_rows)
+    passing = [d for d in dates if after.get(d, (0, False))[1]]
     table.ensure(CLEAN_SCHEMA)
-    loaded = table.replace_dates(processed)
-    return {"ds": ds, "landed": landed, "loaded": loaded}
+    if passing:
+        table.replace_dates(read_zone(spark, processed_root, dates=passing))
+    held = {r["dt"]: r["count"] for r in table.read().where(F.col("dt").isin(dates)).groupBy("dt").count().collect()}
+    rows = []
+    for d in dates:
+        (rows_before, ok_before), (rows_after, ok_after) = before.get(d, (0, False)), after.get(d, (0, False))
+        rows.append((d, late[d], rows_before, rows_after, ok_before, ok_after, held.get(d, 0)))
+    return spark.createDataFrame(rows, schema)
 
 
 # -- maintenance of the processed zone and the warehouse --------------------------
@@ -247,19 +316,19 @@ def rewrite_day(spark: SparkSession, root: str, ds: str, keep, scratch: str) ->
     return write_day(spark.read.schema(CLEAN_SCHEMA).parquet(scratch), root, ds)
 
 
-def repair_duplicates(spark: SparkSession, table: PartitionedTable, scratch: str) -> dict[str, int]:
+def repair_duplicates(spark: SparkSession, table: PartitionedTable, path: str) -> dict[str, int]:
     """Rewrites the table so each fully repeated row remains once; returns rows removed per date.
 
     Distinct rows compare on every column (NULL equals NULL, NaN equals
-    NaN).  The distinct rows are staged in ``scratch`` and then replace each
-    date's partition through a dynamic overwrite, one atomic swap per date.
+    NaN).  They are written to the new folder ``path``; a table that the
+    catalog knows by name is then switched to it in one step.
     """
-    rows = table.read()
-    before = {r["dt"]: r["count"] for r in rows.groupBy("dt").count().collect()}
-    rows.distinct().write.mode("overwrite").parquet(scratch)
-    staged = spark.read.schema(table.schema()).parquet(scratch)
-    table.replace_dates(staged)
-    after = {r["dt"]: r["count"] for r in staged.groupBy("dt").count().collect()}
+    def rows() -> dict[str, int]:
+        return {r["dt"]: r["count"] for r in table.read().groupBy("dt").count().collect()}
+
+    before = rows()
+    table.replace_all(table.read().distinct(), path)
+    after = rows()
     return {d: before[d] - after.get(d, 0) for d in sorted(before)}
 
 

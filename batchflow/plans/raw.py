@@ -17,7 +17,7 @@ from batchflow.functions.json import is_blank, is_json_object
 from batchflow.functions.schemas import RAW_FIELDS
 from batchflow.operators.dedupe import first_per_key, mark_first
 from batchflow.operators.quality import (Check, between, matches, not_null, row_count, unique, validate)
-from batchflow.plans.catalog import (ARRIVAL_ORDER, CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT, keep_valid,
+from batchflow.plans.catalog import (ARRIVAL_ORDER, CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT, days_late, keep_valid,
                                      line_records, type_records)
 
 LINE_KEYS = ("line_id", "dt", *ARRIVAL_ORDER)
@@ -125,13 +125,11 @@ def _kind(schema_text) -> F.Column:
 
 def value_type_drift(lines: DataFrame) -> DataFrame:
     """Per dt, field and JSON kind: records holding such a value ('absent' for missing expected keys)."""
-    objects = lines.where(is_json_object("line")).select(
-        "dt", F.try_parse_json("line").alias("_v"))
-    objects.createOrReplaceTempView("_bf_objects")
-    spark = lines.sparkSession
-    pairs = spark.sql(
-        "SELECT o.dt, e.key AS field, schema_of_variant(e.value) AS s "
-        "FROM _bf_objects o, LATERAL variant_explode(o._v) e")
+    objects = lines.where(is_json_object("line")).select("dt", F.from_json("line", "map<string,variant>").alias("_v"))
+    fields = objects.select("dt", F.map_keys("_v").alias("_keys"), F.posexplode(F.map_entries("_v")).alias("_at", "_e"))
+    # Of a repeated key the last value counts, as when the record is parsed.
+    last = ~F.array_contains(F.slice("_keys", F.col("_at") + 2, F.size("_keys")), F.col("_e.key"))
+    pairs = fields.where(last).select("dt", F.col("_e.key").alias("field"), F.schema_of_variant("_e.value").alias("s"))
     seen = pairs.groupBy("dt", "field", _kind(F.col("s")).alias("kind")).agg(
         F.count(F.lit(1)).alias("records"))
     totals = objects.groupBy("dt").agg(F.count(F.lit(1)).alias("_n"))
@@ -148,13 +146,11 @@ def value_type_drift(lines: DataFrame) -> DataFrame:
 def late_lines(lines: DataFrame) -> DataFrame:
     """Per dt: records dated before dt, lines landed after dt, and the greatest delay in days."""
     objects = is_json_object("line")
-    # The UTC calendar day of the landing instant, independent of the session time zone.
-    landed_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
     day = F.to_date("dt")
     rec = lines.select(
         "dt", objects.alias("_obj"),
         F.when(objects, F.from_json("line", "created_at string")["created_at"]).alias("_created"),
-        F.datediff(landed_day, day).alias("_delay"))
+        days_late().alias("_delay"))
     return rec.groupBy("dt").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(F.col("_obj") & (to_iso_date("_created") < day)).cast("bigint").alias("late_records"),
@@ -185,11 +181,11 @@ def clean_funnel(lines: DataFrame) -> DataFrame:
     return out.select("dt", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def rejections(lines: DataFrame, salts: int = 16) -> DataFrame:
+def rejections(lines: DataFrame) -> DataFrame:
     """Every line that yields no clean row, with the first reason it was dropped.
 
-    Duplicate detection joins each record to its group's first arrival with
-    a salted join (``mark_first``), so the hot id is split over many tasks.
+    Duplicate detection joins each record to its group's first arrival;
+    ``mark_first`` spreads the hot id over all tasks.
     """
     flags = lines.select(*LINE_KEYS, "line", is_blank("line").alias("_blank"),
                          is_json_object("line").alias("_obj"))
@@ -201,7 +197,7 @@ def rejections(lines: DataFrame, salts: int = 16) -> DataFrame:
     rec = type_records(line_records(lines.withColumn("_obj", is_json_object("line")),
                                     keep=(*LINE_KEYS, "_obj")))
     marked = mark_first(rec.select(*LINE_KEYS, "_obj", "id", "price", "stock"), ["dt", "id"],
-                        ARRIVAL_ORDER, "line_id", salts=salts).where("_obj")
+                        ARRIVAL_ORDER, "line_id").where("_obj")
     price, stock = F.col("price"), F.col("stock")
     reason = (F.when(~F.col("is_first"), "duplicate")
               .when(price.isNull(), "null_price").when(price < 0, "negative_price")

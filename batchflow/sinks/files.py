@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -57,6 +57,28 @@ def write_days(df: DataFrame, root: str, dates: Sequence[str] = (), fmt: str = "
                 empty.write.mode("overwrite").options(**options).format(fmt).save(f"{root}/dt={d}")
 
 
+def write_compacted(df: DataFrame, root: str, files: int = 1, **options) -> None:
+    """Replaces the folder of every date in ``df`` by exactly ``files`` Parquet files, all in one job.
+
+    A date with fewer rows than files gets one file for each row.  Rows are
+    dealt to the files by a hash of their place in the input, and those of
+    dates too small for that to fill every file in turn.
+    """
+    counts = {r["dt"]: r["count"] for r in df.groupBy("dt").count().collect()}
+    if not counts:
+        return
+    first = F.create_map(*[F.lit(x) for i, d in enumerate(sorted(counts)) for x in (d, i * files)])
+    small = F.col("dt").isin([d for d, n in counts.items() if files > 1 and n < 100 * files])
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    dealt = placed.where(~small).withColumn("_file", F.pmod(F.xxhash64("_place"), F.lit(files)))
+    if files > 1:
+        turn = F.row_number().over(Window.partitionBy("dt").orderBy("_place")) % files
+        dealt = dealt.unionByName(placed.where(small).withColumn("_file", turn.cast("bigint")))
+    dealt = dealt.repartitionById(len(counts) * files, (first[F.col("dt")] + F.col("_file")).cast("int"))
+    (dealt.drop("_place", "_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**options).partitionBy("dt").parquet(root.rstrip("/")))
+
+
 def rows_per_date(spark, root: str, schema, fmt: str = "parquet", dates: Sequence[str] | None = None,
                   **options) -> dict[str, int]:
     """Rows per date folder, read back from the written files (footers only for Parquet)."""

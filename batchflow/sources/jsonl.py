@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from batchflow.functions.json import raw_records
 from batchflow.functions.schemas import RAW_SCHEMA
 
 
@@ -15,15 +16,17 @@ def read_jsonl(spark: SparkSession, root: str, dates: Sequence[str] | str,
     """One row per non-blank line of the given dates, plus ``dt`` from the folder.
 
     Only files matching ``glob`` are read; a missing date folder is an error.
-    With the declared schema every leaf is text and a line that is not a JSON
-    object becomes a row of NULLs; with ``schema=None`` the schema is inferred.
+    The leaves of a declared schema must be text: they get strings unquoted and
+    numbers as written.  A line that is not a JSON object becomes a row of
+    NULLs.  With ``schema=None`` Spark infers the schema and reads leniently.
     """
     if isinstance(dates, str):
         dates = [dates]
+    if schema is not None and not dates:
+        return spark.createDataFrame([], T.StructType([T.StructField("dt", T.StringType()), *schema.fields]))
     paths = [f"{root.rstrip('/')}/dt={d}" for d in dates]
-    reader = spark.read.option("pathGlobFilter", glob).option("basePath", root).option("mode", "PERMISSIVE")
+    reader = spark.read.option("pathGlobFilter", glob).option("basePath", root)
     if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("dt", T.StringType())]))
+        return raw_records(reader.schema("value string, dt string").text(paths), "value", ["dt"], schema, exact=True)
     df = reader.json(paths)
-    cols = [f.name for f in schema.fields] if schema is not None else [c for c in df.columns if c != "dt"]
-    return df.select("dt", *cols)
+    return df.select("dt", *[c for c in df.columns if c != "dt"])

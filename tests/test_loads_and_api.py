@@ -122,3 +122,10 @@ def test_unnest_matches_python(spark, sf_dir):
                 expected.append((d, off, pos, _text(item.get("id")), _text(item.get("stock")), item.get("brand")))
     got = api_jobs.unnest_api_pages(spark, sf_dir).select("run_date", "page_offset", "pos", "id", "stock", "brand").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_no_successful_run_lands_nothing(spark, tmp_path):
+    attempts = spark.createDataFrame([("2025-01-01", 0, 500, 1, 1, "{}")], "run_date string, page_offset bigint, "
+                                     "http_status int, fetched_at int, response_id bigint, body string")
+    attempts.write.parquet(str(tmp_path / "api_responses.parquet"))
+    assert api_jobs.ingest_api_to_raw_zone(spark, str(tmp_path)).count() == 0
