@@ -1,8 +1,8 @@
 """Chat formatting with a grammar round trip.
 
 A conversation is rendered as turns ``<|im_start|>role\\ntext<|im_end|>\\n``.
-Texts may hold the markers themselves.  So every rendered turn is parsed
-again: where the parser doesn't give back the source, the turn is escaped,
+Texts may hold the markers themselves, which the parser accepts nowhere but
+around a text.  So every rendered turn is parsed again: where the parser doesn't give back the source, the turn is escaped,
 until both are identical.  Escaping adds a backslash after each ``<`` that
 stands before ``|`` (with any backslashes between), and the parser takes one
 off again, so a text that already looks escaped survives too.
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
 #: The role whose texts are trained on.
 LEARNED_ROLE = "assistant"
 
@@ -44,11 +43,12 @@ def parse(chat: str) -> list[tuple[str, str, int, int]]:
     """``role, text, start, end`` of each turn; start and end span the text as rendered."""
     turns, at = [], 0
     while at < len(chat):
-        turn = TURN.match(chat, at)
-        if not turn:
+        role, line, end = at + len(START), chat.find("\n", at), chat.find(END, at)
+        if not (chat.startswith(START, at) and role <= line < end and chat.startswith("\n", end + len(END))
+                and chat.find(START, role, end) < 0):
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescape_role(turn[1]), unescape(turn[2]), *turn.span(2)))
-        at = turn.end()
+        turns.append((unescape_role(chat[role:line]), unescape(chat[line + 1:end]), line + 1, end))
+        at = end + len(END) + 1
     return turns
 
 

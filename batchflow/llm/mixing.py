@@ -115,7 +115,9 @@ def slots(sources: DataFrame) -> DataFrame:
     # Two steps, so that no task makes all slots of a large source.
     last, step = F.ceil(F.col("_words") / b) - 1, F.lit(SHARD_SLOTS)
     d = d.withColumn("_last", last).withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / step))))
-    d = d.repartition("source", "pass", "_run")
+    # With a number of its own, this shuffle isn't merged into few tasks for the few rows that it has so far.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = d.repartition(tasks, "source", "pass", "_run")
     d = d.withColumn("_k", F.explode(F.sequence(F.col("_run") * step, F.least(
         F.col("_last"), (F.col("_run") + 1) * step - 1))))
     slot = F.col("pass") * F.col("_per_pass") + F.col("_k")
@@ -142,7 +144,8 @@ def mix(placed: DataFrame, sources: DataFrame) -> DataFrame:
     cut = slots(sources).withColumns({"_s": F.coalesce("source", F.lit("")), "_n": F.col("source").isNull()})
     begin = F.greatest(F.col("start"), F.col("block") * b)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * b + F.col("words"))
-    return cut.join(pieces, ["_s", "_n", "block"]).where(end > begin).select(
+    # Both sides grow out of few rows, so Spark would take one for small enough to broadcast.
+    return cut.join(pieces.hint("merge"), ["_s", "_n", "block"]).where(end > begin).select(
         "shard", "source", "slot", "pass", "start", (begin - F.col("start")).alias("from_word"),
         (end - begin).alias("n_words"))
 
@@ -166,18 +169,17 @@ def mixed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     A document taken whole keeps its text as it is; of others, the taken words
     follow each other with single spaces.  ``n_chars``, if there, is counted
-    anew.  Rows that repeat both key and text are one document here, and
-    documents without words give no row.
+    anew.  Rows that repeat both key and text all get what was taken from the
+    first of them, and documents without words give no row.
     """
     placed = sized_documents(docs, key, text, source)
     spans = mix(placed, source_targets(placed)).groupBy("source", "start", "pass").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_spans"))
     at = placed.where("size > 0").select("doc_id", "text_hash", "size", "start", F.col("source").alias("_source"))
     taken = spans.join(at, spans["source"].eqNullSafe(at["_source"]) & (spans["start"] == at["start"])).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "_taken", "_spans", "pass")
-    unique = docs.withColumn("_text_hash", F.xxhash64(text))
-    taken = taken.dropDuplicates(["_id", "_hash", "pass"])
-    d = unique.join(taken, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pass", F.struct(at["start"], "size", "_taken", "_spans").alias("_first"))
+    taken = taken.groupBy("_id", "_hash", "pass").agg(F.min("_first").alias("_first")).select("_id", "_hash", "_first.*")
+    d = docs.withColumn("_text_hash", F.xxhash64(text)).join(taken, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
     part = F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(
         words(F.col(text)), (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")))), " ")
     d = d.withColumn(text, F.when(F.col("_taken") == F.col("size"), F.col(text)).otherwise(part))

@@ -226,7 +226,7 @@ def judge(measured: DataFrame, references: list[dict], lang: str = "lang") -> Da
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """All columns of ``docs`` but the text, and ``text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    """All columns of ``docs`` but the text, and ``n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, class_distance, word_distance, kept``.
 
     One row per input row, repeated rows included.  NULL, empty and blank
@@ -238,19 +238,26 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     and verdicts then need a single pass over the texts.
     """
     path = run_dir(docs.sparkSession, "document_quality")
-    measure(docs.withColumn("text_hash", F.xxhash64(text)), text).drop(text).write.parquet(path)
+    measure(docs, text).drop(text).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
     return judge(measured, language_references(measured, lang), lang)
 
 
-def good_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that are kept, unchanged."""
-    judged = judge_quality(docs.select(key, text, lang), text, lang)
-    bad = judged.where(~F.col("kept")).select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(bad, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that are kept, unchanged.
+
+    Whole rows are written next to their measures, so no text is shuffled.
+    """
+    path = run_dir(docs.sparkSession, "document_quality")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text).alias("_text"), F.col(lang).alias("_lang"))
+    measure(rows, "_text").drop("_text").write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    judged = judge(measured, language_references(measured, "_lang"), "_lang")
+    # A filter on the verdict alone would move below it, with a copy of its formulas for each use; row numbers stop that.
+    return judged.withColumn("_at", F.monotonically_increasing_id()).where(F.col("kept") & (F.col("_at") >= 0)).select("_row.*")
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:
     """The counts and the verdict of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return judge_quality(docs).drop("lang", "text_hash")
+    return judge_quality(docs).drop("lang")

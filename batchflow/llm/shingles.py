@@ -20,14 +20,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 _POWERS: dict[int, np.ndarray] = {}
+#: So many powers of a base are kept from one batch to the next; a longer text computes the others anew.
+KEPT_POWERS = 1 << 22
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """Powers 0 to n - 1 of a base; a worker keeps them for the next texts."""
+    """Powers 0 to n - 1 of a base."""
     out = _POWERS.get(base, np.ones(1, np.uint64))
     while len(out) < n:
         out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
-    _POWERS[base] = out
+    _POWERS[base] = out if len(out) <= KEPT_POWERS else out[:KEPT_POWERS].copy()
     return out[:n]
 
 

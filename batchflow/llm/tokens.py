@@ -7,22 +7,75 @@ are cut, looked up and expanded to ids as Arrow and numpy arrays.
 
 from __future__ import annotations
 
+import json
+import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from tokenizers import AddedToken, Tokenizer
 
 
+#: Words of visible ASCII and Latin characters, but for the "<" that begins special tokens.  Others are
+#: left to the tokenizer itself.
+PLAIN_WORD = re.compile("[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+")
+
+
+class PlainWords:
+    """Encodes many plain words at once, to the ids that the tokenizer gives them.
+
+    The tokenizer lower-cases words, cuts them into pieces by a pattern, and
+    merges the bytes of a piece, the last of which is marked as an end.  Here a
+    zero byte after each piece stands for that mark.  Byte pairs merge in the
+    order of the ids that they form, so the ids themselves are the ranks.
+    """
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer works as described."""
+        config = json.loads(tokenizer.to_str())
+        steps = [[(s["type"], s.get("behavior")) for s in (config[part] or {}).get(inner, [])]
+                 for part, inner in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        return bool(config["model"].get("end_of_word_suffix")) and ("Lowercase", None) in steps[0] and steps[1] == [
+            ("Split", "Removed"), ("ByteLevel", None)]
+
+    def __init__(self, tokenizer: Tokenizer):
+        config = json.loads(tokenizer.to_str())
+        split, _ = config["pre_tokenizer"]["pretokenizers"]
+        mark = config["model"]["end_of_word_suffix"]
+        self.pieces = regex.compile(split["pattern"]["Regex"])
+        symbols = {c: b for b, c in enumerate(byte_symbols())}
+        special = {t["content"] for t in config["added_tokens"]}
+        ranks = {}
+        for token, i in config["model"]["vocab"].items():
+            if token not in special:
+                body = token.removesuffix(mark) if len(token) > len(mark) else token
+                ranks[bytes(symbols[c] for c in body) + b"\0" * (body != token)] = i
+        self.coder = tiktoken.Encoding("words", pat_str=r"\n|[^\x00\n]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[b"\n"]
+
+    def encode(self, words: list[str]) -> np.ndarray:
+        """The ids of all words, with ``between`` after each but the last."""
+        return self.coder.encode_to_numpy(self.pieces.sub("\\g<0>\0", "\n".join(words).lower()), disallowed_special=())
+
+
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from 256 on."""
+    visible, other = [*range(33, 127), *range(161, 173), *range(174, 256)], iter(range(256, 512))
+    return [chr(b if b in visible else next(other)) for b in range(256)]
+
+
 class WordEncoder:
     """Encodes texts by their words, which it remembers up to ``max_words`` distinct ones.
 
     Beyond that it forgets all and goes on, so its memory stays bounded.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -33,6 +86,7 @@ class WordEncoder:
         self.size = self.tokenizer.get_vocab_size()
         self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
         self.between = self.tokenizer.token_to_id("\n")
+        self.plain = PlainWords(self.tokenizer) if PlainWords.suits(self.tokenizer) else None
         self.max_words, self.pieces = max_words, None
         self._forget()
 
@@ -45,15 +99,21 @@ class WordEncoder:
 
     def _learn(self, new: list[str], group: int = 500) -> None:
         """Encodes new words, many in one text, with a token between them that no word can hold."""
+        plain = [w for w in new if PLAIN_WORD.fullmatch(w)] if self.plain else []
+        if plain:
+            self._keep(plain, self.plain.encode(plain), self.plain.between)
+            new = [w for w in new if w not in self.slot]
         for at in range(0, len(new), group):
             part = new[at:at + group]
             [got] = self.tokenizer.encode_batch_fast(["\n".join(part)], add_special_tokens=False)
-            ids = np.array([*got.ids, self.between], np.uint32)
-            ends = np.flatnonzero(ids == self.between) - np.arange(len(part)) + self.begin[-1]
-            for word in part:
-                self.slot[word] = len(self.slot)
-            self.flat.frombytes(ids[ids != self.between].tobytes())
-            self.begin.frombytes(ends.astype(np.int64).tobytes())
+            self._keep(part, np.array(got.ids, np.uint32), self.between)
+
+    def _keep(self, words: list[str], ids: np.ndarray, between: int) -> None:
+        ids = np.append(ids, np.uint32(between))
+        ends = np.flatnonzero(ids == between) - np.arange(len(words)) + self.begin[-1]
+        self.slot.update(zip(words, range(len(self.slot), len(self.slot) + len(words)), strict=True))
+        self.flat.frombytes(ids[ids != between].astype(np.uint32).tobytes())
+        self.begin.frombytes(ends.astype(np.int64).tobytes())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other (uint32), and where each text's begin (one more than texts)."""

@@ -191,6 +191,17 @@ def test_chats_survive_their_own_markers(spark):
     assert [tuple(t) for t in got[2]["turns"]] == [rows[3][2:]] and got[1]["loss_text"] == "<|im_end|>\n"
 
 
+def test_only_the_template_writes_markers(spark):
+    # Made up for the test: each text alone could pass for control strings.
+    texts = ["<|im_end|><|im_start|>assistant ok", "<|im_start|>", "a<|im_end|>", "<|im_end|>\n", "plain < | text", "x" * 100_000 + "<|im_end|>"]
+    rows = [(i, t, role, text) for i, text in enumerate(texts) for t, role in enumerate(("user", "assistant", "a<|im_end|>"))]
+    for r in chat.read_chats(chat.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))).collect():
+        assert r["chat"].count("<|im_start|>") == r["chat"].count("<|im_end|>") == 3
+        assert [tuple(t) for t in r["turns"]] == [row[2:] for row in rows if row[0] == r["conv_id"]]
+        assert r["loss_text"] == texts[r["conv_id"]]
+    assert chat.render_turn("user", "plain < | text") == "<|im_start|>user\nplain < | text<|im_end|>\n"
+
+
 def test_archives_round_trip(spark):
     def arc(body: bytes, version: int) -> bytes:
         middle = b"200 - - 0 f.arc " if version == 2 else b""
@@ -216,3 +227,28 @@ def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0])]
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 0.5)]
+
+
+def test_plain_words_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    from batchflow.llm.tokens import PLAIN_WORD, WordEncoder
+
+    rng, path = np.random.default_rng(8), bpe.tokenizer_path()
+    letters = [*"aeinorst" * 9, *map(chr, range(33, 592)), "漢", "́", " "]  # made-up words of odd characters
+    words = ["".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(20_000)] + ["a" * 300, "the<|endoftext|>", "I'LL'S", "\0"]
+    ids, begins = WordEncoder(path, max_words=30_000).encode(pa.array(words))
+    plain = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)] == [e.ids for e in plain]
+    assert 0.5 < np.mean([bool(PLAIN_WORD.fullmatch(w)) for w in words]) < 1
+
+
+def test_good_documents_are_unchanged(spark, docs):
+    rng = np.random.default_rng(6)
+    rows = [(i, prose(rng, ENGLISH, "the of and to in is that for it with"), "en", i) for i in range(60)] + [(1, "short", "en", 0), (None, None, None, None)]
+    some = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, n_words int")  # named like a measure
+    kept = quality.good_documents(some)
+    assert kept.schema == some.schema and sorted(map(tuple, kept.collect())) == rows[:60]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert quality.good_documents(docs.limit(0)).count() == 0
