@@ -175,14 +175,14 @@ def mixed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     placed = sized_documents(docs, key, text, source)
     spans = mix(placed, source_targets(placed)).groupBy("source", "start", "pass").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_spans"))
-    at = placed.where("size > 0").select("doc_id", "text_hash", "size", "start", F.col("source").alias("_source"))
-    taken = spans.join(at, spans["source"].eqNullSafe(at["_source"]) & (spans["start"] == at["start"])).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pass", F.struct(at["start"], "size", "_taken", "_spans").alias("_first"))
-    taken = taken.groupBy("_id", "_hash", "pass").agg(F.min("_first").alias("_first")).select("_id", "_hash", "_first.*")
+    at = placed.where("size > 0").select("doc_id", "text_hash", "size", F.col("start").alias("_at"), F.col("source").alias("_source"))
+    taken = spans.join(at, spans["source"].eqNullSafe(at["_source"]) & (F.col("start") == F.col("_at"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pass", F.struct("_at", "size", "_taken", "_spans").alias("_first"))
+    taken = taken.groupBy("_id", "_hash", "pass").agg(F.min("_first").alias("_first")).drop("pass")
     d = docs.withColumn("_text_hash", F.xxhash64(text)).join(taken, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    part = F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(
+    part = F.array_join(F.flatten(F.transform("_first._spans", lambda s: F.slice(
         words(F.col(text)), (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")))), " ")
-    d = d.withColumn(text, F.when(F.col("_taken") == F.col("size"), F.col(text)).otherwise(part))
+    d = d.withColumn(text, F.when(F.col("_first._taken") == F.col("_first.size"), F.col(text)).otherwise(part))
     if "n_chars" in docs.columns:
         d = d.withColumn("n_chars", F.length(text).cast("bigint"))
     return d.select(*docs.columns)
