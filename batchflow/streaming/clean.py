@@ -3,9 +3,9 @@
 Every micro-batch is processed by ``foreachBatch`` with plain DataFrame
 operators.  A (dt, id) group is decided by its first-arriving record: within
 a batch the first arrival is chosen exactly (``dedupe_by_key`` on the
-arrival order), and across batches a keyed state table of the groups already
-decided (``batch_id=<n>/dt=<date>`` folders) removes groups seen in earlier
-batches; partition pruning reads only the batch's own dates of that state.
+arrival order), and across batches the groups already decided, kept as
+``Pieces`` by date, remove groups seen in earlier batches.  A batch reads only
+its own dates of that state, in at most ``MAX_PIECES`` folders each.
 
 Outputs and state are written per batch id, replacing that batch's folder,
 so a batch replayed after a restart rewrites exactly what it wrote before:
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from batchflow.operators.dedupe import dedupe_by_key
 from batchflow.plans.catalog import ARRIVAL_ORDER, PRICE_LIMIT, keep_valid, line_records, type_records
+from batchflow.streaming.pieces import Pieces
 from batchflow.workspace import path_exists
 
 LINE_SCHEMA = T.StructType([
@@ -31,31 +32,15 @@ LINE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()), T.StructField("line", T.StringType()),
 ])
 
-KEY_SCHEMA = "dt string, id bigint, batch_id bigint"
+KEY_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("dt", T.StringType())])
+#: A date's decided groups are merged into one folder once so many batches have added some.
+MAX_PIECES = 8
 
 
-def _earlier(spark: SparkSession, root: str, schema: str, batch_id: int, dates: list[str]) -> DataFrame | None:
-    # Date folders only: a batch that decided no group leaves no date folder.
-    if not path_exists(spark, f"{root}/batch_id=*/dt=*"):
-        return None
-    df = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*/dt=*")
-    return df.where((F.col("batch_id") < batch_id) & F.col("dt").isin(dates))
-
-
-def decide_batch(batch: DataFrame, batch_id: int, state_root: str) -> DataFrame:
-    """The clean rows a micro-batch adds: first arrivals of groups not decided before.
-
-    Records the batch's newly decided groups in the state table.
-    """
-    spark = batch.sparkSession
+def first_decided(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Typed first arrivals of a micro-batch's groups, without those ``seen`` before."""
     firsts = dedupe_by_key(type_records(line_records(batch)), ["dt", "id"], ARRIVAL_ORDER)
-    dates = [r["dt"] for r in batch.select("dt").distinct().collect()]
-    seen = _earlier(spark, state_root, KEY_SCHEMA, batch_id, dates)
-    new = firsts
-    if seen is not None:
-        cond = [firsts["dt"] == seen["dt"], firsts["id"].eqNullSafe(seen["id"])]
-        new = firsts.join(seen, cond, "left_anti")
-    return new
+    return firsts.join(seen, [firsts["dt"] == seen["dt"], firsts["id"].eqNullSafe(seen["id"])], "left_anti")
 
 
 def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -79,16 +64,18 @@ class CleanStream:
 
     def __init__(self, out_root: str, state_root: str, on_clean=None):
         self.out_root = out_root.rstrip("/")
-        self.state_root = state_root.rstrip("/")
+        self.decided = Pieces(state_root, KEY_SCHEMA, "dt")
         self.on_clean = on_clean
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = decide_batch(batch, batch_id, self.state_root)
-        new = new.persist()
+        spark = batch.sparkSession
+        current = self.decided.current(spark, before=batch_id)
+        dates = [r["dt"] for r in batch.select("dt").distinct().collect()]
+        new = first_decided(batch, self.decided.read(spark, current, dates)).persist()
         try:
-            # Decided groups, partitioned by dt so later batches prune to their dates.
-            (new.select("dt", "id").write.mode("overwrite").partitionBy("dt")
-             .parquet(f"{self.state_root}/batch_id={batch_id}"))
+            full = [d for d in dates if len(current.get(d, [])) >= MAX_PIECES]
+            keys = new.select("id", "dt").unionByName(self.decided.read(spark, current, full))
+            self.decided.write(keys, batch_id, current, replaced=full)
             clean = keep_valid(new).withColumn("is_price_reasonable", F.col("price") <= PRICE_LIMIT) \
                 .select(*CLEAN_COLUMNS)
             clean.write.mode("overwrite").parquet(f"{self.out_root}/batch_id={batch_id}")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchflow.functions.casts import to_iso_date
 from batchflow.functions.json import is_json_object
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from batchflow.operators.dedupe import dedupe_by_key
 from batchflow.operators.quality import REPORT_SCHEMA, search
 from batchflow.plans.catalog import CATEGORY_PATTERN, MAX_ROWS, PRICE_LIMIT
 from batchflow.streaming.clean import run_batches
+from batchflow.streaming.pieces import Pieces
 from batchflow.workspace import path_exists
 
 
@@ -21,44 +23,28 @@ class UpsertCurrent:
     """Merges each batch's clean rows into a current-state table keyed by id.
 
     A row replaces the stored one only when its dt is greater than or equal
-    to the stored dt, so late data for an older date never wins.  Each batch
-    writes a new version of the table (``version=<batch id>``) from the
-    previous version and the batch; a replayed batch rewrites the same
-    version, so replays are idempotent.
+    to the stored dt, so late data for an older date never wins.  The table
+    lies in ``buckets`` by a hash of the id, each one piece of ``Pieces``: a
+    batch rewrites the buckets of its own ids and leaves the others alone.
     """
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self._last: int | None = None  # version written by this process, if any
-
-    def _version(self, spark, before: int | None = None) -> DataFrame | None:
-        if self._last is not None and (before is None or self._last < before):
-            return spark.read.schema(CLEAN_SCHEMA).parquet(f"{self.root}/version={self._last}")
-        if not path_exists(spark, f"{self.root}/version=*"):
-            return None
-        schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("version", T.LongType())])
-        df = spark.read.schema(schema).option("basePath", self.root).parquet(f"{self.root}/version=*")
-        versions = df.select("version").distinct()
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        latest = versions.agg(F.max("version")).first()[0]
-        if latest is None:
-            return None
-        return df.where(F.col("version") == latest).drop("version")
+    def __init__(self, root: str, buckets: int = 64):
+        self.buckets = buckets
+        self.table = Pieces(root, T.StructType([*CLEAN_SCHEMA.fields, T.StructField("bucket", T.IntegerType())]), "bucket")
 
     def __call__(self, clean: DataFrame, batch_id: int) -> None:
         spark = clean.sparkSession
-        incoming = clean.where(F.col("id").isNotNull()).withColumn("_rank", F.lit(1))
-        old = self._version(spark, before=batch_id)
-        merged = incoming if old is None else incoming.unionByName(old.withColumn("_rank", F.lit(0)))
-        w = Window.partitionBy("id").orderBy(F.col("dt").desc(), F.col("_rank").desc())
-        state = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*CLEAN_COLUMNS)
-        state.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
-        self._last = batch_id
+        current = self.table.current(spark, before=batch_id)
+        incoming = clean.where(F.col("id").isNotNull()).withColumn(
+            "bucket", F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int"))
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        merged = incoming.withColumn("_rank", F.lit(1)).unionByName(
+            self.table.read(spark, current, touched).withColumn("_rank", F.lit(0)))
+        newest = dedupe_by_key(merged, ["id"], [F.col("dt").desc(), F.col("_rank").desc()])
+        self.table.write(newest, batch_id, current, replaced=touched)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        cur = self._version(spark)
-        return cur if cur is not None else spark.createDataFrame([], CLEAN_SCHEMA)
+        return self.table.read(spark, self.table.current(spark)).select(*CLEAN_COLUMNS)
 
 
 # -- incremental check counts ---------------------------------------------------------
