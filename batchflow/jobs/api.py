@@ -49,6 +49,11 @@ def ingest_api_to_raw_zone(spark, tables_dir, raw_root: str | None = None):
     return read_jsonl(spark, root, sorted(landed), schema=schema).select("dt", F.col("seq").cast("bigint"), *RAW_FIELDS)
 
 
+def trace_api_products(spark, tables_dir):
+    """Every product that the API sent, and what became of it."""
+    return api.trace_products(tables.api_attempts(spark, tables_dir))
+
+
 def api_catalog_coverage(spark, tables_dir):
     """Ids of the latest successful run against the warehouse's ids."""
     return api.catalog_coverage(tables.api_attempts(spark, tables_dir), tables.warehouse(spark, tables_dir))

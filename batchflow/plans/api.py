@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from batchflow.functions.casts import to_bigint
 from batchflow.functions.json import is_json_object
 from batchflow.functions.schemas import API_PRODUCT_SCHEMA, RAW_SCHEMA
-from batchflow.operators.dedupe import dedupe_by_key
+from batchflow.operators.dedupe import dedupe_by_key, mark_first
 from batchflow.operators.transforms import project_fields, stamp, unnest_pages
+from batchflow.plans.catalog import MAX_ROWS, gate_report, keep_valid, type_records, validate_days
 from batchflow.sources.api import read_pages
 
 PAGE_KEYS = ["run_date", "page_offset"]
@@ -88,6 +89,28 @@ def ingest_records(attempts: DataFrame, source: str = "catalog-api", extra: Sequ
         T.StructField("dt", T.StringType()), T.StructField("seq", T.LongType()), *RAW_SCHEMA.fields, *more]))
 
 
+def trace_products(attempts: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """What became of every product of every good page: ``run_date, page_offset, pos, id, fate``.
+
+    The fate is the first that applies: ``run_failed``, ``duplicate`` (not the
+    first record of its id in the run), the reason for which cleaning drops
+    it, ``held_back`` by a failed check of its run, or ``loaded``.
+    """
+    items = stamp(unnest_good_pages(attempts), dt=F.col("run_date"), created_at=None, source=None)
+    typed = type_records(items).withColumn("_place", F.struct("page_offset", "pos"))
+    marked = mark_first(typed, ["run_date", "id"], ["page_offset", "pos"], "_place")
+    kept = keep_valid(marked.where("is_first"))
+    verdicts = gate_report(validate_days(kept, max_rows)).select(F.col("dt").alias("run_date"), "passed")
+    # One row per run date on either side: small by the calendar.
+    found = marked.join(F.broadcast(run_outcomes(attempts)), "run_date").join(F.broadcast(verdicts), "run_date", "left")
+    price, stock = F.col("price"), F.col("stock")
+    fate = (F.when(~F.col("run_ok"), "run_failed").when(~F.col("is_first"), "duplicate")
+            .when(price.isNull(), "null_price").when(price < 0, "negative_price")
+            .when(stock.isNull(), "null_stock").when(stock < 0, "negative_stock")
+            .when(~F.col("passed"), "held_back").otherwise("loaded"))
+    return found.select("run_date", "page_offset", F.col("pos").cast("int").alias("pos"), "id", fate.alias("fate"))
+
+
 def fetch_run(spark: SparkSession, url_template: str, ds: str, path: str, offsets: Sequence[int] | None = None,
               total: int | None = None, page_size: int = 100, timeout: float = 30) -> DataFrame:
     """Requests the pages of one run, each once, and keeps them under ``path`` as attempts.

@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 from batchflow.functions.json import raw_records
 from batchflow.functions.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, DIMENSION_FIELDS
 from batchflow.operators.dedupe import dedupe_by_key
-from batchflow.operators.quality import between, gate, matches, not_null, row_count, unique, validate
+from batchflow.operators.quality import QualityGateError, between, gate, matches, not_null, row_count, unique, validate
 from batchflow.operators.transforms import (cast_columns, fill_defaults, filter_rows, flag_rows,
                                             flatten_struct, parse_date)
 from batchflow.sinks.files import write_day, write_days
-from batchflow.sinks.table import PartitionedTable, is_configured
+from batchflow.sinks.table import NamedTable, PartitionedTable, is_configured
 from batchflow.sources.parquet import read_zone
 
 # Allowed category text: ASCII letters, digits, underscore, hyphen and space.
@@ -69,11 +69,18 @@ def keep_valid(df: DataFrame) -> DataFrame:
     return filter_rows(df, (F.col("price") >= 0) & (F.col("stock") >= 0))
 
 
-def clean_records(records: DataFrame, order_by: Sequence, by: Sequence[str] = ("dt",)) -> DataFrame:
-    """Typed records -> the 18 clean columns: first arrival per (dt, id), filtered, flagged."""
-    survivors = dedupe_by_key(type_records(records), [*by, "id"], order_by)
+def with_fields(schema: T.StructType, names: Sequence[str], kind: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, *(T.StructField(n, kind) for n in names)])
+
+
+def clean_records(records: DataFrame, order_by: Sequence, by: Sequence[str] = ("dt",), extra: Sequence[str] = ()) -> DataFrame:
+    """Typed records -> the 18 clean columns: first arrival per (dt, id), filtered, flagged.
+
+    ``extra`` fields follow them as doubles; they decide nothing about the rows.
+    """
+    survivors = dedupe_by_key(cast_columns(type_records(records), dict.fromkeys(extra, "double")), [*by, "id"], order_by)
     flagged = flag_rows(keep_valid(survivors), {"is_price_reasonable": F.col("price") <= PRICE_LIMIT})
-    return flagged.select(*CLEAN_COLUMNS)
+    return flagged.select(*CLEAN_COLUMNS, *extra)
 
 
 def line_records(lines: DataFrame, keep: Sequence[str] = ("dt", *ARRIVAL_ORDER)) -> DataFrame:
@@ -206,7 +213,7 @@ def resolve_run_date(ds: str | None = None, available: Sequence[str] = ()) -> st
 
 
 def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str, processed_root: str,
-              table: PartitionedTable | None, max_rows: int = MAX_ROWS) -> dict:
+              table: PartitionedTable | None, max_rows: int = MAX_ROWS, extra: Sequence[str] = ()) -> dict:
     """Ingest, land, clean, store, check and load one run date.
 
     ``attempts`` are the API page fetches of the run (``run_date``,
@@ -216,7 +223,8 @@ def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str,
     the warehouse is unchanged).  A rerun gives the same table.
 
     Returns the date, the records landed, the check report and the rows
-    loaded; without a table the load is skipped.
+    loaded; without a table the load is skipped.  ``extra`` names numeric
+    product fields to carry along, which the table must have as columns.
     """
     from batchflow.functions.schemas import RAW_SCHEMA
     from batchflow.plans.api import IngestError, ingest_records, run_outcomes
@@ -227,15 +235,16 @@ def run_daily(spark: SparkSession, attempts: DataFrame, ds: str, raw_root: str,
     outcome = {r["run_date"]: r["run_ok"] for r in run_outcomes(run).collect()}
     if not outcome.get(ds, False):
         raise IngestError(f"run {ds} has a failed page or does not exist")
-    landed = write_jsonl(ingest_records(run).drop("dt"), raw_root, ds)
-    raw = read_jsonl(spark, raw_root, ds, schema=T.StructType([T.StructField("seq", T.StringType()), *RAW_SCHEMA.fields]))
-    write_day(clean_records(raw, [F.col("seq").cast("bigint")]), processed_root, ds)
-    processed = read_zone(spark, processed_root, dates=[ds])
+    landed = write_jsonl(ingest_records(run, extra=extra).drop("dt"), raw_root, ds)
+    raw = read_jsonl(spark, raw_root, ds, schema=with_fields(RAW_SCHEMA, ["seq", *extra], T.StringType()))
+    write_day(clean_records(raw, [F.col("seq").cast("bigint")], extra=extra), processed_root, ds)
+    schema = with_fields(CLEAN_SCHEMA, extra, T.DoubleType())
+    processed = read_zone(spark, processed_root, schema, dates=[ds])
     report = validate_days(processed, max_rows).collect()
     gate(report, raise_on_failure=True, expected=[(ds,)])
     loaded = None
     if table is not None:
-        table.ensure(CLEAN_SCHEMA)
+        table.ensure(schema)
         loaded = table.replace_dates(processed)
     return {"ds": ds, "landed": landed, "checks": report, "loaded": loaded,
             "status": "skipped" if table is None else "loaded"}
@@ -258,6 +267,29 @@ def run_from_api(spark: SparkSession, url_template: str, root: str, table: Parti
     return run_daily(spark, pages, ds, f"{root}/raw", f"{root}/processed", table if is_configured(settings) else None, max_rows)
 
 
+def add_product_fields(spark: SparkSession, attempts: DataFrame, fields: Sequence[str], root: str, table: NamedTable,
+                       max_rows: int = MAX_ROWS) -> dict[str, int | None]:
+    """Extends the warehouse by numeric product fields that the extract discards, and fills them from all API runs.
+
+    The table gets the columns that it lacks, NULL in all its rows.  Then
+    every run goes through ``run_daily`` with the fields in all zones, and
+    replaces its date.  Returns the rows loaded per run date, None where the
+    run or a check fails: such a date keeps its rows.
+    """
+    from batchflow.plans.api import IngestError
+
+    schema = with_fields(CLEAN_SCHEMA, fields, T.DoubleType())
+    table.ensure(schema)
+    table.add_columns(schema)
+    loaded: dict[str, int | None] = {}
+    for ds in sorted(r[0] for r in attempts.select("run_date").distinct().collect()):
+        try:
+            loaded[ds] = run_daily(spark, attempts, ds, f"{root}/raw", f"{root}/processed", table, max_rows, fields)["loaded"]
+        except (IngestError, QualityGateError):
+            loaded[ds] = None
+    return loaded
+
+
 # -- late files -----------------------------------------------------------------------
 
 def day_outcomes(spark: SparkSession, processed_root: str, dates: Sequence[str], max_rows: int = MAX_ROWS) -> dict:

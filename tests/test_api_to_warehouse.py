@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from batchflow.functions.schemas import CLEAN_SCHEMA
 from batchflow.operators.quality import QualityGateError
 from batchflow.plans import catalog
-from batchflow.plans.api import IngestError
+from batchflow.plans.api import IngestError, trace_products
 from batchflow.sinks.table import NamedTable
 from batchflow.workspace import run_dir
 
@@ -104,6 +104,42 @@ def test_late_lines_restate_their_dates(spark, table):
     assert catalog.restate_late_days(spark, lines.where(on_time), zone, table).count() == 0
 
 
+def test_new_fields_reach_the_warehouse(spark, table, tmp_path):
+    def attempt(ds, *products, status=200):
+        return (ds, 0, status, 1, hash(ds) % 1000, json.dumps({"products": products}))
+    attempts = spark.createDataFrame([
+        attempt("2025-01-01", product(1, off="2.50"), product(1, off=9), product(2, off="x"), product(3, off=1, stock=-1)),
+        attempt("2025-01-02", product(1, off=3), status=500), attempt("2025-01-03", product(1, off=4, category="a/b"))],
+        "run_date string, page_offset bigint, http_status int, fetched_at int, response_id bigint, body string")
+    table.ensure(CLEAN_SCHEMA)
+    table.append(clean(spark, "2025-01-01", "2025-01-02", "2025-01-03"))
+    for _ in range(2):  # a second run gives the same table
+        loaded = catalog.add_product_fields(spark, attempts, ["off"], str(tmp_path), table)
+        assert loaded == {"2025-01-01": 2, "2025-01-02": None, "2025-01-03": None}
+        assert table.read().columns == [*CLEAN_SCHEMA.names, "off"]
+        assert sorted(map(tuple, table.read().select("dt", "id", "off").collect()), key=str) == [
+            ("2025-01-01", 1, 2.5), ("2025-01-01", 2, None), ("2025-01-02", 1, None), ("2025-01-03", 2, None)]
+
+
+def test_products_are_traced(spark):
+    def attempt(ds, offset, products, status=200):
+        return (ds, offset, status, 1, offset + int(ds[-1]), json.dumps({"products": products}))
+    attempts = spark.createDataFrame([
+        attempt("2025-01-01", 0, [product(1, price=None), product(2), product(2), product(None), product("x"), product(5, stock=-1)]),
+        attempt("2025-01-01", 100, [product(1), product(6, price="NaN"), product(7, stock="n"), product(8, price=-2)]),
+        attempt("2025-01-02", 0, [product(1)]), attempt("2025-01-02", 100, [], status=500),
+        attempt("2025-01-03", 0, [product(1, category="a/b"), product(2), product(3, price="?")])],
+        "run_date string, page_offset bigint, http_status int, fetched_at int, response_id bigint, body string")
+    got = {}
+    for r in trace_products(attempts).orderBy("run_date", "page_offset", "pos").collect():
+        got.setdefault(r["run_date"], []).append((r["id"], r["fate"]))
+    # One record without an id fails the first run's check; only ids that were sent twice are duplicates.
+    assert got == {
+        "2025-01-01": [(1, "null_price"), (2, "held_back"), (2, "duplicate"), (None, "held_back"), (None, "duplicate"),
+                       (5, "negative_stock"), (1, "duplicate"), (6, "held_back"), (7, "null_stock"), (8, "negative_price")],
+        "2025-01-02": [(1, "run_failed")], "2025-01-03": [(1, "held_back"), (2, "held_back"), (3, "null_price")]}
+
+
 def clean(spark, *days):
     cells = [{"id": i, "price": 1.0, "dt": d} for i, d in enumerate(days)]
     return spark.createDataFrame([tuple(c.get(f) for f in CLEAN_SCHEMA.names) for c in cells], CLEAN_SCHEMA)
