@@ -106,7 +106,7 @@ def test_late_lines_restate_their_dates(spark, table):
 
 def test_new_fields_reach_the_warehouse(spark, table, tmp_path):
     def attempt(ds, *products, status=200):
-        return (ds, 0, status, 1, hash(ds) % 1000, json.dumps({"products": products}))
+        return (ds, 0, status, 1, int(ds[-1]), json.dumps({"products": products}))
     attempts = spark.createDataFrame([
         attempt("2025-01-01", product(1, off="2.50"), product(1, off=9), product(2, off="x"), product(3, off=1, stock=-1)),
         attempt("2025-01-02", product(1, off=3), status=500), attempt("2025-01-03", product(1, off=4, category="a/b"))],
