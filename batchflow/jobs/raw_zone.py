@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchflow import tables
-from batchflow.plans import catalog, raw
+from batchflow.plans import catalog, names, raw
 from batchflow.sources.parquet import read_zone
 from batchflow.workspace import run_dir
 
@@ -15,6 +15,12 @@ def dedupe_raw_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.first_arrivals(tables.raw_lines(spark, tables_dir))
 
 
+def harmonise_category_and_brand(spark, tables_dir):
+    """Clean rows of all dates with one spelling per category and brand, stored and read back."""
+    return names.store_harmonised(spark, tables.raw_lines(spark, tables_dir), run_dir(spark, "harmonised_zone"),
+                                  run_dir(spark, "spelling_report"), run_dir(spark, "clean_scratch"))
+
+
 def cast_failure_profile(spark, tables_dir):
     """Per dt and typed field: present values and those the clean casts turn to NULL."""
     return raw.cast_failures(tables.raw_lines(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchflow import tables
-from batchflow.plans import models, prices, text, warehouse as wh
+from batchflow.plans import models, prices, revenue, text, warehouse as wh
 
 
 def _wh(spark, tables_dir):
@@ -42,6 +42,11 @@ def category_price_index(spark, tables_dir):
     return prices.category_price_index(_wh(spark, tables_dir))
 
 
+def revenue_abc_classes(spark, tables_dir):
+    """Products ranked and classed by their share of estimated revenue."""
+    return revenue.abc_classes(_wh(spark, tables_dir))
+
+
 def category_daily_summary(spark, tables_dir):
     """Per date and category: products, prices, rating, stock and out-of-stock rows."""
     return wh.category_daily_summary(_wh(spark, tables_dir))

@@ -49,15 +49,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence, value:
 def attach_group_agg(df: DataFrame, keys: Sequence[str], agg: Column, alias: str, spread_by: str) -> DataFrame:
     """Adds ``alias`` = ``agg`` over each key group to every row, without skewed tasks.
 
-    The groups come from a partial aggregation, one row per key.  Joining them
-    back would send all rows of a hot key to one task.  So the ``HEAVY_KEYS``
+    The groups come from a partial aggregation, one row per key.
+    """
+    groups = df.groupBy(*keys).agg(agg.alias("value"), F.count(F.lit(1)).alias("rows"))
+    return attach_group_values(df, keys, groups, alias, spread_by)
+
+
+def attach_group_values(df: DataFrame, keys: Sequence[str], groups: DataFrame, alias: str, spread_by: str) -> DataFrame:
+    """Adds ``alias`` = ``value`` of the row's key in ``groups`` (``keys``, ``value``, ``rows`` of ``df`` with that key).
+
+    A plain join would send all rows of a hot key to one task.  So the ``HEAVY_KEYS``
     largest groups, whatever their size, are broadcast; their rows have their
     result then, and the join only passes them through, dealt by the hash of
     ``spread_by`` to all tasks.  A group outside of these has less than one in
     ``HEAVY_KEYS`` of all rows.
     """
-    groups = df.groupBy(*keys).agg(agg.alias("_value"), F.count(F.lit(1)).alias("_rows"))
-    groups = groups.select(*[F.col(k).alias("_w_" + k) for k in keys], "_value", "_rows")
+    groups = groups.select(*[F.col(k).alias("_w_" + k) for k in keys], F.col("value").alias("_value"), F.col("rows").alias("_rows"))
     heavy = groups.orderBy(F.desc("_rows")).limit(HEAVY_KEYS).select(
         *[F.col("_w_" + k).alias("_h_" + k) for k in keys], F.struct("_value").alias("_heavy"))
 
