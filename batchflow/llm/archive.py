@@ -9,15 +9,19 @@ record types and payload digests.  A payload that an earlier record already
 holds becomes a ``revisit`` without content.
 
 Spark's text writer makes the files: its line separator is the end of a WARC
-record.  So they commit, retry and compress like any other Spark output.
+record.  So they commit, retry and compress like any other Spark output.  A
+task starts a new file after every ``FILE_BYTES``; the reader takes one record
+at a time, also from archives that compress each record by itself.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +31,10 @@ from pyspark.sql import functions as F
 ARC_FIELDS = {1: ("url", "ip", "date", "mime"),
               2: ("url", "ip", "date", "mime", "result", "checksum", "location", "offset", "filename")}
 RECORD_END = "\r\n\r\n"
-#: Files hold so many records at most, so that a reader takes one as a whole.
-FILE_RECORDS = 4_000
+#: A file holds so many bytes before compression, at most, and the record that reaches the limit.
+FILE_BYTES = 64 << 20
+#: The reader passes payloads on once it holds so many bytes of them.
+BATCH_BYTES = 4 << 20
 
 
 def parse_arc(record: bytes, version: int) -> tuple[dict[str, str], bytes]:
@@ -82,23 +88,28 @@ def to_warc(record_id: int, arc: bytes, version: int, refers_to: int | None) ->
     return "\r\n".join([*lines, f"Content-Length: {len(content)}", "", ""]).encode() + content
 
 
-def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content block of each record of a file, by declared lengths."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at) + 4
-        version, *lines = data[at:end - 4].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines)
+def parse_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and content block of each record, by declared lengths."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"not the start of a WARC record: {version[:80]!r}")
+        fields = {}
+        while line := stream.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode().partition(":")
+            fields[name] = value.strip(" \t")
         size = int(fields["Content-Length"])
-        yield fields, data[end:end + size]
-        at = end + size + len(RECORD_END)
+        block = stream.read(size)
+        if len(block) < size:
+            raise ValueError(f"record {fields.get('WARC-Record-ID')} ends after {len(block)} of {size} bytes")
+        yield fields, block
+        stream.read(len(RECORD_END))
 
 
-def write_warc(arcs: DataFrame, out: str, min_revisit_bytes: int = 0) -> None:
+def write_warc(arcs: DataFrame, out: str, min_revisit_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Writes gzipped WARC files from ``record_id bigint, version int, arc binary``.
 
+    They lie in folders ``part=<n>``, which hold the n-th file of every task.
+
     Of records with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest id is a response and those with larger ids revisit it;
     records that share the smallest id are all responses.  NULL records are
@@ -114,9 +125,16 @@ def write_warc(arcs: DataFrame, out: str, min_revisit_bytes: int = 0) -> None:
                 ["record_id", "digest", "size", "arc_hash"])
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = written = 0
         for batch in batches:
-            warcs = [to_warc(r["record_id"], r["arc"], r["version"], r["refers_to"]) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(warcs, pa.binary())], ["warc"])
+            warcs, parts = [], []
+            for r in batch.to_pylist():
+                warcs.append(to_warc(r["record_id"], r["arc"], r["version"], r["refers_to"]))
+                parts.append(part)
+                written += len(warcs[-1])
+                if written >= file_bytes:
+                    part, written = part + 1, 0
+            yield pa.RecordBatch.from_arrays([pa.array(warcs, pa.binary()), pa.array(parts, pa.int32())], ["warc", "part"])
 
     arcs = arcs.select("record_id", "version", "arc", F.xxhash64("arc").alias("arc_hash"))
     sizes = arcs.mapInArrow(measured, "record_id bigint, digest string, size bigint, arc_hash bigint").where(
@@ -125,9 +143,9 @@ def write_warc(arcs: DataFrame, out: str, min_revisit_bytes: int = 0) -> None:
         F.col("_last") > F.col("refers_to")).drop("_last")
     revisits = sizes.join(first, "digest").where(F.col("record_id") > F.col("refers_to")).select(
         "record_id", "arc_hash", "refers_to").distinct()
-    records = arcs.join(revisits, ["record_id", "arc_hash"], "left").mapInArrow(converted, "warc binary")
-    records.select(F.col("warc").cast("string").alias("value")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(out)
+    records = arcs.join(revisits, ["record_id", "arc_hash"], "left").mapInArrow(converted, "warc binary, part int")
+    records.select(F.col("warc").cast("string").alias("value"), "part").write.partitionBy("part").option(
+        "lineSep", RECORD_END).option("compression", "gzip").text(out)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -136,20 +154,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Size and digest of a response are taken from its payload; a revisit has no
     payload and keeps those that its header states.
     """
+    def row(fields: dict[str, str], block: bytes) -> dict:
+        revisit = fields["WARC-Type"] == "revisit"
+        payload = None if revisit else split_http(block)[1]
+        return {"record_id": record_number(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
+                "url": fields["WARC-Target-URI"], "date": fields["WARC-Date"], "payload": payload,
+                "payload_bytes": int(fields["WARC-Payload-Length"]) if revisit else len(payload),
+                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
+                "refers_to": record_number(fields["WARC-Refers-To"]) if revisit else None}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in batch.column("content"):
-                data = data.as_py()
-                rows = []
-                for fields, block in parse_warc(zlib.decompress(data, 47) if data[:2] == b"\x1f\x8b" else data):
-                    revisit = fields["WARC-Type"] == "revisit"
-                    payload = None if revisit else split_http(block)[1]
-                    rows.append({
-                        "record_id": record_number(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-                        "url": fields["WARC-Target-URI"], "date": fields["WARC-Date"], "payload": payload,
-                        "payload_bytes": int(fields["WARC-Payload-Length"]) if revisit else len(payload),
-                        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-                        "refers_to": record_number(fields["WARC-Refers-To"]) if revisit else None})
+            for content in batch.column("content"):
+                data, rows, held = content.as_py(), [], 0
+                stream = io.BytesIO(data)
+                for fields, block in parse_warc(gzip.GzipFile(fileobj=stream) if data[:2] == b"\x1f\x8b" else stream):
+                    rows.append(row(fields, block))
+                    held += len(block) + 500  # its header fields, about
+                    if held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
