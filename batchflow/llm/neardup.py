@@ -8,7 +8,11 @@ few of its own first shingles with others links with nothing and leaves the
 join.  Those that stay and share such a shingle form *candidate groups*.  A
 group is multiplied in blocks of documents, so a large one is many tasks, and a
 pair is discarded when its overlap stays below the bound that both sizes set.
-Each task returns links that span what it joined, not all pairs.
+Each task returns links that span what it joined, not all pairs.  In a group of
+many blocks, each block first meets its neighbours only.  That joins most near
+copies to one component, which needs no comparing within itself: only the
+documents left outside of it then meet all others.  So the work on near copies
+grows with their number, not with its square.
 
 Rare shingles come first.  How often one occurs is read from a fixed table of
 counters, filled from all documents.  It only orders shingles: the links are
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchflow.llm.shingles import mixed, shingle_sets
@@ -224,6 +228,48 @@ def multiply(blocks: DataFrame) -> DataFrame:
         run, "src bigint, dst bigint")
 
 
+def dealt_to(blocks: Column) -> Column:
+    """The block, of so many, that a node belongs to."""
+    return F.pmod(F.xxhash64("node"), F.lit(1 << 40)) % blocks
+
+
+def still_apart(member: DataFrame, linked: DataFrame) -> DataFrame:
+    """``group, node, _id, block, blocks`` of groups that ``linked`` has not joined to one component.
+
+    The first blocks hold the documents outside of the group's largest component
+    and meet all blocks; the component's own blocks meet only these.  So each
+    block meets the first ``blocks`` ones.
+    """
+    placed = member.drop("blocks").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"),
+                                         F.sum("n").alias("all")).where("all > inside")
+    outer, inner = F.ceil((F.col("all") - F.col("inside")) / BLOCK_DOCS), F.ceil(F.col("inside") / BLOCK_DOCS)
+    outside = F.col("component") != F.col("main")
+    return placed.join(largest, "group").select(
+        "group", "node", "_id", F.when(outside, dealt_to(outer)).otherwise(outer + dealt_to(inner)).alias("block"),
+        F.when(outside, outer + inner).otherwise(outer).alias("blocks"))
+
+
+def block_sets(docs: DataFrame, member: DataFrame, meets: Column) -> DataFrame:
+    """``task, left, node, grams``: the whole sets of the members, once for each block that theirs ``meets``."""
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, begins = shingle_sets(part.column("text"))
+                own = pa.array(set_hashes(grams, begins) == part.column("node").to_numpy())  # ids may repeat
+                yield part.drop_columns(["text"]).append_column("grams", ragged_bytes(grams, begins)).filter(own)
+
+    if member.count() <= BROADCAST_ROWS:
+        member = F.broadcast(member)
+    full = docs.join(member, docs["doc_id"].eqNullSafe(member["_id"])).select("group", "blocks", "block", "node", "text").mapInArrow(
+        full_sets, "group bigint, blocks bigint, block bigint, node bigint, grams binary")
+    # Of two blocks that meet, the one with the smaller number is the left one.
+    met = full.withColumn("other", F.explode(meets))
+    return met.select(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+                      (F.col("block") <= F.col("other")).alias("left"), "node", "grams")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``.
 
@@ -252,31 +298,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lowest = shared.groupBy("gram").agg(F.min("node").alias("dst"))
     candidates = shared.join(lowest, "gram").where("node != dst").select(F.col("node").alias("src"), "dst")
     groups = connected_components(candidates).withColumnRenamed("component", "group")
-    member = nodes.join(groups, "node")
-    member = member.withColumn("block_of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
     size = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("blocks"))
-    member = member.join(size, "group").select("group", "blocks", "node", F.col("doc_id").alias("_id"), (
-        F.col("block_of") % F.col("blocks")).alias("block"))
+    member = nodes.join(groups, "node").join(size, "group").select("group", "blocks", "node", F.col("doc_id").alias("_id"))
     member.write.parquet(f"{path}/members")
     member = spark.read.parquet(f"{path}/members")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                grams, begins = shingle_sets(part.column("text"))
-                own = pa.array(set_hashes(grams, begins) == part.column("node").to_numpy())  # ids may repeat
-                yield part.drop_columns(["text"]).append_column("grams", ragged_bytes(grams, begins)).filter(own)
-
-    if member.count() <= BROADCAST_ROWS:
-        member = F.broadcast(member)
-    full = docs.join(member, docs["doc_id"].eqNullSafe(member["_id"])).select("group", "blocks", "block", "node", "text").mapInArrow(
-        full_sets, "group bigint, blocks bigint, block bigint, node bigint, grams binary")
-    # Block i of a group meets every block j: as the left one where i <= j, else as the right one.
-    met = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    tasks = met.select(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-                       (F.col("block") <= F.col("other")).alias("left"), "node", "grams")
-    multiply(tasks).write.parquet(f"{path}/links")
-    linked = connected_components(spark.read.parquet(f"{path}/links")).withColumnRenamed("component", "_component")
+    block, blocks = F.col("block"), F.col("blocks")
+    neighbours = F.array_distinct(F.array(block, (block + 1) % blocks, (block + blocks - 1) % blocks))
+    multiply(block_sets(docs, member.withColumn("block", dealt_to(blocks)), neighbours)).write.parquet(f"{path}/links")
+    linked = connected_components(spark.read.parquet(f"{path}/links"))
+    large = member.where("blocks > 3")  # in smaller groups, all blocks are neighbours
+    if not large.isEmpty():
+        first_ones = F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+        multiply(block_sets(docs, still_apart(large, linked), first_ones)).write.parquet(f"{path}/far_links")
+        linked = connected_components(linked.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(
+            spark.read.parquet(f"{path}/far_links")))
+    linked = linked.withColumnRenamed("component", "_component")
     own = sets.select("doc_id", "n_shingles", "node").join(linked, "node", "left").withColumn(
         "_component", F.coalesce("_component", "node"))
     smallest = own.groupBy("_component").agg(F.min("doc_id").alias("component_id"))

@@ -1,0 +1,48 @@
+"""Large groups of near copies, joined in small blocks, against all pairs; the texts are made up for the test."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from batchflow.llm import neardup
+
+
+def families(rng) -> list[list[str]]:
+    """One large family of near copies, some drifting off step by step, and texts that share only its first half."""
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(70):
+        copy = list(base)
+        for at in rng.integers(0, 200, rng.integers(0, 5)):
+            copy[at] = f"x{rng.integers(0, 10_000)}"
+        texts.append(copy)
+    for step in range(0, 60, 4):  # each links with the one before, the last ones not with the family
+        texts.append(base[:200 - step] + [f"d{i}" for i in range(step)])
+    for family in range(8):
+        own = base[:130] + [f"f{family}-{i}" for i in range(70)]
+        texts += [own, own[:-3] + ["a", "b", str(family)]]
+    return texts
+
+
+def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
+    texts = families(np.random.default_rng(2))
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    smallest = list(range(len(sets)))
+    while any(smallest[i] != smallest[j] for i, j in pairs):
+        for i, j in pairs:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+
+    apart, plain = [], neardup.still_apart
+
+    def watched(*args):
+        found = plain(*args)
+        apart.append(found.count())
+        return found
+
+    monkeypatch.setattr(neardup, "BLOCK_DOCS", 6)
+    monkeypatch.setattr(neardup, "still_apart", watched)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in neardup.link_documents(rows).collect()}
+    assert got == dict(enumerate(smallest))
+    assert apart and apart[0] > 0 and 1 < len(set(smallest)) < 40
