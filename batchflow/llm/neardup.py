@@ -5,10 +5,11 @@ transpose, gives the overlap of every two documents.  Most of it is never
 computed.  Similar documents share most shingles, so in any order common to
 all they also share several of their first ones.  A document that shares too
 few of its own first shingles with others links with nothing and leaves the
-join.  Those that stay and share such a shingle form *candidate groups*.  A
-group is multiplied in blocks of documents, so a large one is many tasks, and a
-pair is discarded when its overlap stays below the bound that both sizes set.
-Each task returns links that span what it joined, not all pairs.
+join.  Those that stay and share enough first shingles form *candidate groups*:
+a few shared by chance, as any large corpus has, don't bring two documents
+together.  A group is multiplied in blocks of documents, so a large one is many
+tasks, and a pair is discarded when its overlap stays below the bound that both
+sizes set.  Each task returns links that span what it joined, not all pairs.
 
 Rare shingles come first.  How often one occurs is read from a fixed table of
 counters, filled from all documents.  It only orders shingles: the links are
@@ -41,6 +42,8 @@ RANGES = 32
 SHARED_PART = 8
 #: The first shingles of all documents are dealt to tasks of about so many (12 bytes each).
 BUCKET_SHINGLES = 1 << 21
+#: Pairs are counted for first shingles of up to so many documents; those of more only tell which documents may belong together.
+RARE_DOCS = 8
 #: Documents of a group that are multiplied at a time.
 BLOCK_DOCS = 1024
 #: Up to so many candidate documents (40 bytes each) are sent to all tasks; more are joined by a shuffle.
@@ -155,6 +158,54 @@ def shared_shingles(dealt: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(run, "gram bigint, node bigint")
 
 
+def shared_by_pairs(shared: DataFrame) -> DataFrame:
+    """``src, dst, shares, needs, gram`` of the first shingles ``gram, node, n``.
+
+    A rare shingle counts for each two of its documents: ``shares`` is how many
+    they have together in a bucket, ``needs`` how many they must have in all to
+    be similar.  Of others, every document is returned as ``src`` with the ``gram``.
+    """
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        gram, node, n = (rows.column(c).to_numpy() for c in ("gram", "node", "n"))
+        order = np.lexsort((node, gram))
+        gram, node, n = gram[order], node[order], n[order]
+        cuts = np.append(np.flatnonzero(np.diff(gram, prepend=gram[0] - 1)), len(gram))
+        many = np.repeat(np.diff(cuts), np.diff(cuts))
+        often = many > RARE_DOCS
+        left = [np.flatnonzero(~often[:-k] & (gram[k:] == gram[:-k])) for k in range(1, RARE_DOCS)]
+        right = np.concatenate([i + k for k, i in enumerate(left, 1)])
+        left = np.concatenate(left)
+        needs = np.minimum(n[left], n[right]) // SHARED_PART + 1
+        pairs = pa.table({"src": node[left], "dst": node[right], "needs": needs}).group_by(["src", "dst", "needs"]).aggregate([([], "count_all")])
+        none = pa.nulls(int(often.sum()), pa.int64())
+        yield from pa.table({"src": pairs["src"], "dst": pairs["dst"], "shares": pairs["count_all"], "needs": pairs["needs"],
+                             "gram": pa.nulls(len(pairs), pa.int64())}).to_batches()
+        yield pa.RecordBatch.from_arrays([pa.array(node[often]), none, none, pa.array(n[often]), pa.array(gram[often])],
+                                         ["src", "dst", "shares", "needs", "gram"])
+
+    return shared.withColumn("bucket", F.shiftright("gram", 32)).groupBy("bucket").applyInArrow(
+        run, "src bigint, dst bigint, shares bigint, needs bigint, gram bigint")
+
+
+def candidate_edges(counted: DataFrame) -> DataFrame:
+    """``src, dst``: edges that lead from every document to all that may be similar to it.
+
+    Two similar documents share k first shingles or more.  So they share more
+    than k / 2 rare ones, or at least k / 2 others; then each has as many of
+    these, and they meet at the smallest document that has one of them too.
+    """
+    rare = counted.where("gram IS NULL").groupBy("src", "dst").agg(F.sum("shares").alias("shares"), F.max("needs").alias("needs"))
+    often = counted.where("gram IS NOT NULL").select(F.col("src").alias("node"), "gram", F.col("needs").alias("n"))
+    # The smallest set similar to one of n shingles has ceil(t n), and sets how many the two must share.
+    fit = often.groupBy("node").agg(F.count(F.lit(1)).alias("shares"), F.first("n").alias("n")).where(
+        F.expr(f"2 * shares > ceil({MIN_PERCENT} * n / 100) div {SHARED_PART}"))
+    often = often.join(fit.select("node"), "node")
+    lowest = often.groupBy("gram").agg(F.min("node").alias("dst"))
+    return rare.where("2 * shares > needs").select("src", "dst").unionByName(
+        often.join(lowest, "gram").where("node != dst").select(F.col("node").alias("src"), "dst"))
+
+
 def block_links(sizes: np.ndarray, grams: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that span every linked set of documents in a block of the matrix product.
 
@@ -246,12 +297,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     # The smallest set similar to one of n shingles has ceil(t n), and sets how many the two must share.
     nodes.join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("shares")), "node").where(
-        F.expr(f"shares > ceil({MIN_PERCENT} * n / 100) div {SHARED_PART}")).select("node", "doc_id").write.parquet(f"{path}/nodes")
+        F.expr(f"shares > ceil({MIN_PERCENT} * n / 100) div {SHARED_PART}")).select("node", "doc_id", "n").write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
-    shared = shared.join(nodes.select("node"), "node")
-    lowest = shared.groupBy("gram").agg(F.min("node").alias("dst"))
-    candidates = shared.join(lowest, "gram").where("node != dst").select(F.col("node").alias("src"), "dst")
-    groups = connected_components(candidates).withColumnRenamed("component", "group")
+    shared_by_pairs(shared.join(nodes.select("node", "n"), "node")).write.parquet(f"{path}/pairs")
+    groups = connected_components(candidate_edges(spark.read.parquet(f"{path}/pairs"))).withColumnRenamed("component", "group")
     member = nodes.join(groups, "node")
     member = member.withColumn("block_of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
     size = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("blocks"))
