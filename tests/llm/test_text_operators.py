@@ -105,6 +105,17 @@ def test_near_duplicates_against_all_pairs(spark):
     assert 60 < len(set(smallest)) < len(sets)
 
 
+def test_chance_shingles_join_no_groups(spark):
+    """Made-up postings: two pairs and a dozen of near copies, and shingles that documents of each share by chance."""
+    rows = [(g, node) for g in range(30) for node in (1, 2)] + [(g, node) for g in range(100, 130) for node in (3, 4)]
+    rows += [(g, node) for g in range(200, 230) for node in range(10, 22)]
+    rows += [(300, 2), (300, 3), (301, 4), (301, 10)] + [(302, node) for node in (1, 3, *range(10, 22))]
+    shared = spark.createDataFrame([(g | (g % 3) << 32, node, 80) for g, node in rows], "gram bigint, node bigint, n bigint")
+    edges = neardup.candidate_edges(neardup.shared_by_pairs(shared))
+    groups = {(r["node"], r["component"]) for r in neardup.connected_components(edges).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 3), (4, 3)} | {(node, 10) for node in range(10, 22)}
+
+
 def test_mixing_meets_targets(docs):
     placed = mixing.sized_documents(docs, "doc_id", "text", "source")
     sources = {r["source"]: r for r in mixing.source_targets(placed).collect()}
