@@ -64,6 +64,14 @@ def test_near_duplicates_exact_on_catalog(current_rows, wh):
     assert got.keys() == _brute_pairs(current_rows).keys()
 
 
+def test_pairs_of_a_common_title_are_made_in_many_tasks(wh, monkeypatch):
+    monkeypatch.setattr(text, "SLICE_IDS", 20)
+    pairs = text.near_duplicate_titles(wh.withColumn("title", F.lit("One made-up title")))
+    ids = wh.select("id").distinct().count()
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == ids * (ids - 1) // 2 and len(tasks) > 1
+
+
 def test_near_duplicates_on_made_up_titles(spark):
     # Invented titles: repeats, near repeats, case and spacing variants.
     titles = ["Red Mug Large Blue Cup", "red mug large blue cup", " Red  Mug Large Blue ", "Red Mug Large Blue Cup X",
