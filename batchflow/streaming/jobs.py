@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,21 +109,24 @@ class CheckCounts:
 
 # -- watermarked counts per event day -----------------------------------------------
 
-def event_records(lines: DataFrame) -> DataFrame:
-    """``event_day, category`` of JSON-object lines with a valid created_at (NULL category -> misc)."""
-    objects = lines.where(is_json_object("line"))
-    rec = objects.select(
-        to_iso_date(F.from_json("line", "created_at string")["created_at"]).alias("event_day"),
-        F.coalesce(F.from_json("line", "category string")["category"], F.lit("misc")).alias("category"))
-    return rec.where("event_day is not null")
+def event_counts(lines: DataFrame) -> DataFrame:
+    """``object_key, event_day, category, accepted, landed``: records per landed object, and when its first such line landed.
+
+    Records are JSON-object lines with a valid created_at (NULL category -> misc); other lines have no event_day.
+    """
+    day = F.when(is_json_object("line"), to_iso_date(F.from_json("line", "created_at string")["created_at"]))
+    category = F.coalesce(F.from_json("line", "category string")["category"], F.lit("misc"))
+    return lines.groupBy("object_key", day.alias("event_day"), category.alias("category")).agg(
+        F.count(F.lit(1)).alias("accepted"), F.min("landed_at").alias("landed"))
 
 
 class WatermarkedCounts:
     """Counts records per event day and category, dropping records older than the watermark.
 
-    Before each micro-batch the watermark is the greatest event time of all
-    earlier batches minus ``delay_days``; records with an earlier event time
-    are dropped, exactly and deterministically.  Spark's own
+    Before each landed object the watermark is the greatest event time of all
+    earlier objects minus ``delay_days``; records with an earlier event time
+    are dropped, exactly and deterministically.  A micro-batch may hold any
+    number of whole objects, so a long backlog takes few batches.  Spark's own
     ``withWatermark`` only promises that such rows *may* be dropped (it
     still aggregates them while their group's state is alive), so the
     watermark is kept here as the one value of state: each batch records
@@ -145,18 +148,20 @@ class WatermarkedCounts:
         return row[0]["max_day"] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Observation
-        from batchflow.sinks.files import observed
-
         spark = batch.sparkSession
         prev = self._max.get(batch_id - 1) if batch_id - 1 in self._max else self._previous_max(spark, batch_id)
-        # The batch's greatest event day is observed while its counts are written.
-        obs = Observation()
-        agg = event_records(batch).groupBy("event_day", "category").agg(F.count(F.lit(1)).alias("accepted")) \
-            .observe(obs, F.max("event_day").alias("max_day"))
-        kept = agg if prev is None else agg.where(F.col("event_day") >= F.date_sub(F.lit(prev), self.delay_days))
-        kept.write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}")
-        cur = observed(obs, "max_day", None)
+        counts = event_counts(batch).persist()
+        try:
+            objects = counts.groupBy("object_key").agg(F.min("landed").alias("landed"), F.max("event_day").alias("max_day"))
+            earlier = Window.orderBy("landed", "object_key").rowsBetween(Window.unboundedPreceding, -1)
+            seen = objects.select("object_key", F.greatest(F.max("max_day").over(earlier), F.lit(prev).cast("date")).alias("seen"))
+            kept = counts.join(seen, "object_key").where(F.col("event_day").isNotNull() & (
+                F.col("seen").isNull() | (F.col("event_day") >= F.date_sub("seen", self.delay_days))))
+            kept.groupBy("event_day", "category").agg(F.sum("accepted").alias("accepted")).write.mode("overwrite").parquet(
+                f"{self.root}/counts/batch_id={batch_id}")
+            cur = counts.agg(F.max("event_day")).first()[0]
+        finally:
+            counts.unpersist()
         new = max([d for d in (prev, cur) if d is not None], default=None)
         spark.createDataFrame([(new,)], "max_day date").write.mode("overwrite").parquet(
             f"{self.root}/state/batch_id={batch_id}")

@@ -101,3 +101,5 @@ def test_watermarked_counts_match_definition(spark, lines):
             max_seen = max(days) if max_seen is None else max(max_seen, max(days))
     diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected) if got.get(k) != expected.get(k)}
     assert not diff, sorted(diff.items())[:10]
+    larger = category_counts_watermarked(_stream(spark, src, 10), _tmp(), _tmp())  # several objects in one batch
+    assert rows_of(larger.result(spark)) == rows_of(sink.result(spark))
