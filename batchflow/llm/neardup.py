@@ -65,7 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, begins = shingle_sets(part.column("text"))
-                total += np.bincount(grams & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
+                np.add.at(total, grams & np.uint64(COUNTERS - 1), np.uint32(1))
                 n, none = np.diff(begins), pa.nulls(part.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n), pa.array(set_hashes(grams, begins), mask=n == 0),

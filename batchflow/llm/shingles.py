@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from batchflow.llm.texts import slices
+
 SHINGLE_WORDS = 5
+#: Bytes of text whose words are hashed at a time; the arrays for it take dozens of times as much.
+HASHED_BYTES = 1 << 19
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = 0x9E3779B97F4A7C15
@@ -34,7 +38,17 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and where each text's begin (one more than texts).
+    """A hash of every word, and where each text's begin (one more than texts)."""
+    hashes, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(pa.record_batch({"text": texts}), "text", HASHED_BYTES):
+        found, inside = _hashed_at_once(part.column("text"))
+        hashes.append(found)
+        bounds.append(bounds[-1][-1] + inside[1:])
+    return np.concatenate(hashes), np.concatenate(bounds)
+
+
+def _hashed_at_once(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of few texts.
 
     A word's hash is a polynomial in its bytes; differences of running sums
     give those of all words, divided by the power of the base they start at.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from batchflow.llm import archive, bpe, chat, language, mixing, neardup, neighbours, quality, tokenfile, urls
+from batchflow.llm import archive, bpe, chat, language, mixing, neardup, neighbours, quality, shingles, tokenfile, urls
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, extra int"
 LONG = " ".join(f"word{i}" for i in range(400))
@@ -105,6 +106,19 @@ def test_near_duplicates_against_all_pairs(spark):
     assert 60 < len(set(smallest)) < len(sets)
 
 
+def test_shingles_take_little_memory():
+    """Made-up texts of 4 MB, more than are hashed at a time."""
+    texts = pa.array([None, "", "a b"] + [f"Word{i} and some more words of text {i}\n" * 100 for i in range(1000)])
+    shingles.shingle_sets(texts[:1])
+    tracemalloc.start()
+    grams, begins = shingles.shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 << 20
+    for i in (0, 1, 2, 3, 700, len(texts) - 1):
+        assert grams[begins[i]:begins[i + 1]].tolist() == shingles.shingle_sets(texts[i:i + 1])[0].tolist()
+
+
 def test_chance_shingles_join_no_groups(spark):
     """Made-up postings: two pairs and a dozen of near copies, and shingles that documents of each share by chance."""
     rows = [(g, node) for g in range(30) for node in (1, 2)] + [(g, node) for g in range(100, 130) for node in (3, 4)]
