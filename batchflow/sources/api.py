@@ -63,9 +63,13 @@ class PagedApiReader(DataSourceReader):
         return [PageRange(self.offsets[i:i + size]) for i in range(0, len(self.offsets), size)]
 
     def read(self, partition):
+        import pyarrow as pa
+
+        # One batch per page: Spark would gather thousands of plain rows, and so of bodies, before passing any on.
         for skip in partition.offsets:
             url = self.url_template.format(limit=self.page_size, skip=skip)
-            yield (skip, fetch_page(url, self.timeout))
+            yield pa.record_batch({"page_offset": pa.array([skip], pa.int64()),
+                                   "body": pa.array([fetch_page(url, self.timeout)], pa.string())})
 
 
 class PagedApiDataSource(DataSource):
