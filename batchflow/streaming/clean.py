@@ -68,7 +68,9 @@ class CleanStream:
         self.on_clean = on_clean
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = batch.sparkSession  # the stream's own
+        # Else the persisted rows keep as many partitions as shuffles have, and so does each job on them, whatever the batch's size.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         current = self.decided.current(spark, before=batch_id)
         dates = [r["dt"] for r in batch.select("dt").distinct().collect()]
         new = first_decided(batch, self.decided.read(spark, current, dates)).persist()

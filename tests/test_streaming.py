@@ -57,6 +57,14 @@ def test_stream_clean_equals_batch_across_restart(spark, lines):
     assert rows_of(sink.result(spark)) == rows_of(catalog.clean_lines(lines))
 
 
+def test_small_batches_take_few_tasks(spark, lines):
+    src, out = _tmp(), _tmp()
+    _stage(lines, _objects_in_order(lines)[:2], src)
+    stream_clean(_stream(spark, src, 1), out, _tmp(), _tmp())
+    for batch in range(2):  # each task that has rows writes a file
+        assert len([f for f in os.listdir(f"{out}/batch_id={batch}") if f.endswith(".parquet")]) == 1
+
+
 def test_stream_upsert_and_checks_equal_batch(spark, lines):
     src = _tmp()
     _stage(lines, _objects_in_order(lines), src)
