@@ -32,6 +32,13 @@ def test_lines_in_files_and_tables(spark, tmp_path):
     assert (read[0]["title"], read[0]["tags"], read[0]["price"]) == ('a: 5, "b": 1', ["1.0", "x"], "-1e3")
 
 
+def test_a_line_is_parsed_once(spark):
+    table = spark.createDataFrame([("2025-01-01", '{"id": 1}')], "dt string, line string")
+    for records in (raw_records(table, keep=["dt"]), raw_records(table, keep=["dt"], exact=True), table.where(is_json_object("line"))):
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
+
+
 def test_numbers_in_long_texts(spark):
     text = '{"t":"' + "\\u00e9\\\"" * 200_000 + '","n":1.50}'
     got = spark.createDataFrame([(text,)], "t string").select(numbers_as_text(F.col("t"))).first()[0]
