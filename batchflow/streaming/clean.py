@@ -38,9 +38,15 @@ MAX_PIECES = 8
 
 
 def first_decided(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Typed first arrivals of a micro-batch's groups, without those ``seen`` before."""
-    firsts = dedupe_by_key(type_records(line_records(batch)), ["dt", "id"], ARRIVAL_ORDER)
-    return firsts.join(seen, [firsts["dt"] == seen["dt"], firsts["id"].eqNullSafe(seen["id"])], "left_anti")
+    """Typed first arrivals of a micro-batch's groups, without those ``seen`` before.
+
+    Groups seen before stand in for their first arrivals, ahead of the batch's.
+    So they are spread over all tasks with its rows; a join might send them all
+    to the driver and to every task.
+    """
+    arrived = type_records(line_records(batch)).withColumn("_seen", F.lit(False)).unionByName(
+        seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+    return dedupe_by_key(arrived, ["dt", "id"], [F.desc("_seen"), *ARRIVAL_ORDER]).where(~F.col("_seen")).drop("_seen")
 
 
 def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

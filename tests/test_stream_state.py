@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from batchflow.functions.schemas import CLEAN_SCHEMA
-from batchflow.streaming.clean import LINE_SCHEMA, MAX_PIECES, CleanStream
+from batchflow.streaming.clean import KEY_SCHEMA, LINE_SCHEMA, MAX_PIECES, CleanStream, first_decided
 from batchflow.streaming.jobs import UpsertCurrent
 from batchflow.workspace import run_dir
 
@@ -54,3 +54,13 @@ def test_a_batch_rewrites_only_its_buckets(spark):
     assert upsert.table.current(spark) == after
     got = {r["id"]: r["price"] for r in upsert.result(spark).select("id", F.col("price")).collect()}
     assert got == {i: 3.0 if i == 5 else 1.0 for i in range(200)}
+
+
+def test_groups_seen_before_stay_out_of_the_driver(spark, capsys):
+    rows = batch(spark, 1, ("2025-01-01", 1, 1.0), ("2025-01-01", 2, 2.0), ("2025-01-01", None, 3.0), ("2025-01-02", 1, 4.0),
+                 ("2025-01-02", None, 5.0), ("2025-01-01", 2, 6.0))
+    seen = spark.createDataFrame([(1, "2025-01-01"), (None, "2025-01-01"), (9, "2025-01-02")], KEY_SCHEMA)
+    new = first_decided(rows, seen)
+    assert sorted(r["price"] for r in new.collect()) == [2.0, 4.0, 5.0]
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
