@@ -29,13 +29,17 @@ class PriceAlerts:
             last = current_snapshot(warehouse).select("id", F.col("price").alias("last_price"), F.col("dt").alias("last_dt"))
             last.where(~F.isnan("last_price")).write.mode("overwrite").parquet(f"{self.root}/last_prices")
 
-    def __call__(self, clean: DataFrame, batch_id: int) -> None:
+    def alerts(self, clean: DataFrame) -> DataFrame:
+        """The alerts of one micro-batch."""
         last = clean.sparkSession.read.schema("id bigint, last_price double, last_dt string").parquet(f"{self.root}/last_prices")
         price, known = F.col("price"), F.col("last_price")
         far = F.isnan(price) | (price > known * self.factor) | (price < known / self.factor)
-        alerts = clean.select("dt", "id", "price").join(last, "id").where(far & known.isNotNull())
-        alerts.select("dt", "id", "price", "last_price", "last_dt").write.mode("overwrite").parquet(
-            f"{self.root}/alerts/batch_id={batch_id}")
+        # Merged: else every batch might send all last prices to the driver and to each executor.
+        found = clean.select("dt", "id", "price").join(last.hint("merge"), "id").where(far & known.isNotNull())
+        return found.select("dt", "id", "price", "last_price", "last_dt")
+
+    def __call__(self, clean: DataFrame, batch_id: int) -> None:
+        self.alerts(clean).write.mode("overwrite").parquet(f"{self.root}/alerts/batch_id={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All alerts so far."""

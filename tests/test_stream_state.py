@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from batchflow.functions.schemas import CLEAN_SCHEMA
+from batchflow.streaming.alerts import PriceAlerts
 from batchflow.streaming.clean import KEY_SCHEMA, LINE_SCHEMA, MAX_PIECES, CleanStream, first_decided
 from batchflow.streaming.jobs import UpsertCurrent
 from batchflow.workspace import run_dir
@@ -64,3 +65,12 @@ def test_groups_seen_before_stay_out_of_the_driver(spark, capsys):
     assert sorted(r["price"] for r in new.collect()) == [2.0, 4.0, 5.0]
     new.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_last_prices_stay_out_of_the_driver(spark, capsys):
+    cells = [{"dt": "2025-01-01", "id": i, "price": 1.0} for i in range(3)]
+    rows = spark.createDataFrame([tuple(c.get(f) for f in CLEAN_SCHEMA.names) for c in cells], CLEAN_SCHEMA)
+    found = PriceAlerts(rows, run_dir(spark, "alerts")).alerts(rows.withColumn("price", F.col("id") + 1.0))
+    assert [(r["id"], r["last_price"]) for r in found.collect()] == [(2, 1.0)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
